@@ -50,3 +50,30 @@ def scale_by_unit(number: Column | str, unit: Column | str) -> Column:
 def parse_value(c: Column | str) -> Column:
     """Numeric value in base units of a raw value text; null when it does not parse."""
     return scale_by_unit(parse_number(c), extract_unit(c))
+
+
+def _factor(unit: Column) -> Column:
+    f = F.lit(1.0)
+    for name, scale in UNIT_SCALE.items():
+        f = F.when(unit == name, F.lit(scale)).otherwise(f)
+    return f
+
+
+def with_value(df, source: str = "value_raw", value: str = "value", unit: str | None = "unit"):
+    """Add the parsed ``value`` (and the ``unit`` text, unless ``unit`` is None) of a raw value column.
+
+    The same result as ``parse_value`` and ``extract_unit``, staged as separate
+    projections so that each regular expression runs once per row: the
+    optimizer keeps a non-trivial column that is used twice in its own
+    projection instead of copying it into every use.
+    """
+    out = df.withColumn("_lf_text", _number_text(source)).withColumn("_lf_unit", extract_unit(source))
+    out = out.withColumn(
+        "_lf_num", F.when(F.col("_lf_text").rlike(_PLAIN_DECIMAL), F.col("_lf_text").try_cast("double"))
+    )
+    out = out.withColumn("_lf_scaled", F.col("_lf_num") * _factor(F.col("_lf_unit")))
+    finite = F.abs(F.col("_lf_scaled")) != F.lit(float("inf"))
+    out = out.withColumn(value, F.when(finite, F.col("_lf_scaled")))
+    if unit is not None:
+        out = out.withColumn(unit, F.col("_lf_unit"))
+    return out.drop("_lf_text", "_lf_unit", "_lf_num", "_lf_scaled")

@@ -20,10 +20,10 @@ from ledgerframe.functions import (
     is_plain_decimal,
     normalize_code,
     parse_period_end,
-    parse_value,
     period_month,
     statement_of,
     trim_ws,
+    with_value,
 )
 from ledgerframe.schema import FACT_DATA_COLUMNS, STATEMENTS, UNIT_SCALE
 
@@ -54,13 +54,12 @@ def typed_rows(rows: DataFrame, drop_null_codes: bool = False) -> DataFrame:
 
 def with_parsed(rows: DataFrame) -> DataFrame:
     """Add ``period_end``, ``period_month``, ``fy_end_month``, ``unit`` and ``value``."""
-    return (
+    dated = (
         rows.withColumn("period_end", parse_period_end("period_raw"))
         .withColumn("period_month", period_month("period_end"))
         .withColumn("fy_end_month", fiscal_year_end_month("fy_end_raw"))
-        .withColumn("unit", extract_unit("value_raw"))
-        .withColumn("value", parse_value("value_raw"))
     )
+    return with_value(dated)
 
 
 def dedup_within_file(rows: DataFrame) -> DataFrame:
@@ -153,12 +152,7 @@ def compact_facts(rows: DataFrame) -> DataFrame:
 def parse_values(rows: DataFrame) -> DataFrame:
     """Every distinct non-null raw value with its unit, its value in base units and its row count."""
     counted = rows.filter(F.col("value_raw").isNotNull()).groupBy("value_raw").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counted.select(
-        "value_raw",
-        extract_unit("value_raw").alias("unit"),
-        parse_value("value_raw").alias("value"),
-        "n_rows",
-    )
+    return with_value(counted).select("value_raw", "unit", "value", "n_rows")
 
 
 def parse_periods(rows: DataFrame) -> DataFrame:
