@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerframe.schema import STATEMENTS
 
-# White space at either end, Unicode-aware so tabs, carriage returns, no-break
-# and ideographic spaces all count.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters, for trimming without a regular expression:
+# tab to carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove all white space at both ends; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_code(c: Column | str) -> Column:
@@ -28,8 +34,9 @@ def normalize_code(c: Column | str) -> Column:
     five; longer or non-numeric codes stay as trimmed (``123456``, ``700.0``);
     null stays null. Applying it twice changes nothing.
     """
-    t = trim_ws(c)
-    return F.when(t.rlike(r"^[0-9]{1,4}$"), F.lpad(t, 5, "0")).otherwise(t)
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
+    short = F.length(t).between(1, 4) & (F.translate(t, "0123456789", "") == "")
+    return F.when(short, F.lpad(t, 5, "0")).otherwise(t)
 
 
 def statement_of(file_name: Column | str) -> Column:

@@ -97,6 +97,9 @@ def append_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(F.col(column).cast("string").alias("value")).write.mode("append").text(path)
 
 
-def append_store(facts: DataFrame, path: str) -> None:
-    """Append facts to the Parquet store partitioned by statement type; the store is created on first write."""
-    facts.write.mode("append").partitionBy("statement").parquet(path)
+def append_store(facts: DataFrame, path: str, by: tuple[str, ...] = ("statement",)) -> None:
+    """Append facts to the Parquet store partitioned by statement type (and ``by``'s further columns).
+
+    The store is created on first write; earlier rows are never overwritten.
+    """
+    facts.write.mode("append").partitionBy(*by).parquet(path)

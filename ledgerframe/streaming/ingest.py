@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerframe.functions import normalize_code
 from ledgerframe.operators.facts import known_file, with_statement
@@ -17,18 +18,24 @@ STORE_COLUMNS = [
 ]
 
 
+# The store is partitioned by statement type, then by file, so a micro-batch
+# reads back only the partitions of the files it delivers.
+STORE_PARTITIONS = ("statement", "file_name")
+
+
 def _store_batch(store: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = with_statement(batch.filter(known_file())).withColumn("code", normalize_code("code"))
         rows = rows.dropDuplicates(["file_name", "line_no"]).select(*STORE_COLUMNS)
+        # The names of the files in one micro-batch: bounded by the files taken per trigger.
+        names = [r["file_name"] for r in rows.select("file_name").distinct().collect()]
+        if not names:
+            return
         if path_exists(spark, store):
-            held = spark.read.parquet(store).select("file_name", "line_no")
-            files = rows.select("file_name").distinct()
-            held = held.join(files, "file_name", "left_semi")
+            held = read_store(spark, store).filter(F.col("file_name").isin(names)).select("file_name", "line_no")
             rows = rows.join(held, ["file_name", "line_no"], "left_anti")
-        if not rows.isEmpty():
-            append_store(rows, store)
+        append_store(rows, store, STORE_PARTITIONS)
 
     return write
 
@@ -40,7 +47,7 @@ def ingest_fact_files(
     checkpoint: str,
     max_files_per_trigger: int = 16,
 ) -> None:
-    """Load the fact rows landing in ``source`` into the store at ``store``, partitioned by statement.
+    """Load the fact rows landing in ``source`` into the store at ``store``, partitioned by statement and file.
 
     Deliveries are Parquet files with the stored fact-row columns. Rows of
     unknown statement type are left out and codes normalized. A row whose
@@ -58,5 +65,6 @@ def ingest_fact_files(
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The fact store as written by the ingest, with its statement partition as a column."""
-    return spark.read.parquet(store).select(*STORE_COLUMNS)
+    """The fact store as written by the ingest, with its partition columns read as text."""
+    schema = T.StructType([T.StructField("statement", T.StringType()), *STATEMENT_ROWS.fields])
+    return spark.read.schema(schema).parquet(store).select(*STORE_COLUMNS)

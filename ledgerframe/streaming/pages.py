@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerframe.operators.pages import PAGE_FACT_COLUMNS, pages_to_facts
 from ledgerframe.schema import CAPTURES
@@ -14,8 +15,17 @@ def _facts_batch(store: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         captures = batch.dropDuplicates(["capture_id"])
+        bounds = captures.agg(F.min("capture_id").alias("lo"), F.max("capture_id").alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return
         if path_exists(spark, store):
-            done = spark.read.parquet(store).select("capture_id").distinct()
+            # Only the id range of this batch is read back; Parquet statistics skip the rest.
+            done = (
+                spark.read.parquet(store)
+                .filter(F.col("capture_id").between(bounds["lo"], bounds["hi"]))
+                .select("capture_id")
+                .distinct()
+            )
             captures = captures.join(done, "capture_id", "left_anti")
         facts = pages_to_facts(captures).select(*PAGE_FACT_COLUMNS)
         if not facts.isEmpty():
