@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerframe.operators.numbering import number_rows
 from ledgerframe.schema import ERROR, EXCEEDED, FUND_PAGE, NOT_FOUND, OK, PENDING
 
 LOADED = (OK, FUND_PAGE, NOT_FOUND)
@@ -127,11 +128,8 @@ def given_up(attempts: DataFrame, n: int = 5) -> DataFrame:
 def failure_log_lines(attempts: DataFrame, n: int = 5) -> DataFrame:
     """``code: reason`` lines of given-up codes, numbered by the start of the deciding attempt."""
     g = given_up(attempts, n)
-    w = Window.orderBy(F.col("decided_started").asc_nulls_last(), "batch_id", "code")
-    return g.select(
-        F.row_number().over(w).cast("long").alias("seq"),
-        F.concat_ws(": ", F.col("code"), F.col("reason")).alias("line"),
-    )
+    lines = g.select("decided_started", "batch_id", "code", F.concat_ws(": ", F.col("code"), F.col("reason")).alias("line"))
+    return number_rows(lines, "decided_started", ties=("batch_id", "code"), name="seq").select("seq", "line")
 
 
 def proxy_attempt_stats(attempts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions import normalize_code, trim_ws
+from ledgerframe.operators.numbering import number_rows
 from ledgerframe.session import ship_package
 
 # Header texts of the exchange listing table: code, short name, lot size, category.
@@ -71,11 +72,9 @@ def next_batch(listings: DataFrame, checkpoint: str, n: int = 200) -> DataFrame:
 
 
 def _ranked(listings: DataFrame) -> DataFrame:
-    """List rows numbered 1.. in list order, with normalized codes."""
-    w = Window.orderBy("list_pos")
-    return listings.select("list_pos", normalize_code("code").alias("code")).withColumn(
-        "r", F.row_number().over(w).cast("long")
-    )
+    """List rows numbered 1.. in list order (as ``r``), with normalized codes."""
+    coded = listings.select("list_pos", normalize_code("code").alias("code"))
+    return number_rows(coded, "list_pos", name="r")
 
 
 def batch_schedule(listings: DataFrame, checkpoint: str, n: int = 200) -> DataFrame:
@@ -283,9 +282,8 @@ def derive_short_list(listing_pages: DataFrame, listings: DataFrame, categories:
     listed = listings.select(normalize_code("code").alias("code")).filter(F.col("code").isNotNull()).distinct().withColumn(
         "in_working_list", F.lit(True)
     )
-    out = firsts.join(listed, "code", "left")
-    w = Window.orderBy("_pos")
+    out = number_rows(firsts.join(listed, "code", "left"), "_pos", name="list_pos")
     return out.select(
-        F.row_number().over(w).cast("long").alias("list_pos"), "code", "name", "category",
+        "list_pos", "code", "name", "category",
         F.coalesce(F.col("in_working_list"), F.lit(False)).alias("in_working_list"),
     )
