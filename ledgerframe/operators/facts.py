@@ -289,3 +289,33 @@ def currency_mix(rows: DataFrame) -> DataFrame:
     )
     n_cur = F.size("currencies")
     return out.filter((n_cur >= 2) | ((n_cur >= 1) & (F.col("n_null") > 0)))
+
+
+# A fact file's name ends in the time its collection run wrote it: `_yyyyMMdd_HHmmss.csv`.
+FILE_STAMP_PATTERN = r"_([0-9]{8}_[0-9]{6})\.csv$"
+FILE_STAMP_FORMAT = "yyyyMMdd_HHmmss"
+
+
+def late_files(rows: DataFrame, days: int = 7) -> DataFrame:
+    """Fact files that landed more than ``days`` after the run time stamped in their name.
+
+    A late file holds an older run's facts arriving after newer runs, so a
+    newest-by-arrival pick may prefer its values; this lists such files, any
+    prefix included. One aggregation per file (partial before the shuffle);
+    files whose name carries no readable stamp are left out.
+    """
+    per_file = rows.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_rows")
+    )
+    stamp = F.regexp_extract(F.col("file_name"), FILE_STAMP_PATTERN, 1)
+    stamped = F.try_to_timestamp(F.when(stamp != "", stamp), F.lit(FILE_STAMP_FORMAT))
+    lag_us = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("_stamped"))
+    out = per_file.withColumn("_stamped", stamped).withColumn("lag_days", lag_us / F.lit(86_400_000_000.0))
+    return out.filter(F.col("lag_days") > days).select(
+        "file_name",
+        statement_of("file_name").alias("statement"),
+        F.col("_stamped").cast(rows.schema["landed_at"].dataType).alias("stamped_at"),
+        "landed_at",
+        "lag_days",
+        F.col("n_rows").cast("long"),
+    )

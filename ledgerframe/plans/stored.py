@@ -91,6 +91,11 @@ def store_row_counts(spark, folder):
     return facts.store_row_counts(_t(spark, folder, "statement_rows"))
 
 
+def late_files(spark, folder):
+    # Two columns aggregated per file: no per-row parsing, so no balancing shuffle.
+    return facts.late_files(read_table(tune(spark), folder, "statement_rows"))
+
+
 def metric_catalog(spark, folder):
     return facts.metric_catalog(_t(spark, folder, "statement_rows"))
 

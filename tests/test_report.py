@@ -47,3 +47,28 @@ def test_preview_takes_first_rows_per_statement(spark):
         ("lrb", 1, "00001", D(2024, 6, 30)), ("lrb", 2, "00001", D(2023, 12, 31)),
         ("zyzb", 1, "00001", D(2024, 6, 30)), ("zyzb", 2, "00002", D(2024, 3, 31)),
     ]
+
+
+def test_late_files_against_stamps(spark):
+    import datetime as dt
+
+    from ledgerframe.operators.facts import late_files
+
+    day = dt.datetime(2025, 5, 1)
+    # Made-up store rows: one file 10 days late, one 3 days late, one without a stamp,
+    # a backup copy of the late file, and a file whose stamp is not a date.
+    rows = [
+        ("lrb_data_20250501_000000.csv", 1, day + dt.timedelta(days=10)),
+        ("lrb_data_20250501_000000.csv", 2, day + dt.timedelta(days=10)),
+        ("zyzb_data_20250501_000000.csv", 1, day + dt.timedelta(days=3)),
+        ("xjllb.csv", 1, day + dt.timedelta(days=300)),
+        ("backup_lrb_data_20250501_000000.csv", 1, day + dt.timedelta(days=10, hours=12)),
+        ("zcfzb_data_20251345_000000.csv", 1, day + dt.timedelta(days=300)),
+        ("zcfzb_data_20250401_000000.csv", 1, None),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, landed_at timestamp_ntz")
+    got = {r.file_name: (r.statement, r.stamped_at, r.lag_days, r.n_rows) for r in late_files(df).collect()}
+    assert got == {
+        "lrb_data_20250501_000000.csv": ("lrb", day, 10.0, 2),
+        "backup_lrb_data_20250501_000000.csv": ("backup", day, 10.5, 1),
+    }
