@@ -70,8 +70,33 @@ def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    w = Window.partitionBy("batch_id").orderBy("_block", "_id")
-    return out.withColumn("seq", F.row_number().over(w).cast("long")).select(*SCAN_COLUMNS)
+    numbered = number_scanned_rows(out, "batch_id", "_block", "_id", "seq", per_file=True)
+    return numbered.select(*SCAN_COLUMNS)
+
+
+def number_scanned_rows(df: DataFrame, file_col: str, block_col: str, id_col: str, name: str, per_file: bool) -> DataFrame:
+    """Number scanned rows 1.. in file order, per file or across files in name order.
+
+    One task reads a file split and emits its rows in file order, with
+    consecutive ``monotonically_increasing_id`` values (``id_col``). A table of
+    one row per split (``file_col``, ``block_col``: its row count and first id)
+    gives each split's offset, the running count of the splits before it; a
+    row's number is its split's offset plus its distance from the split's first
+    id. No window spans the rows, so a large file is numbered by all the tasks
+    reading its splits.
+    """
+    splits = df.groupBy(file_col, block_col).agg(
+        F.count(F.lit(1)).alias("_sn"), F.min(id_col).alias("_sfirst")
+    )
+    order = Window.partitionBy(file_col) if per_file else Window.partitionBy()
+    before = order.orderBy(file_col, block_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        F.col(file_col).alias("_sf"), F.col(block_col).alias("_sb"), "_sfirst",
+        F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_soff"),
+    )
+    joined = df.join(offsets, (F.col(file_col) == F.col("_sf")) & (F.col(block_col) == F.col("_sb")))
+    number = F.col("_soff") + (F.col(id_col) - F.col("_sfirst")) + 1
+    return joined.withColumn(name, number.cast("long")).drop("_sf", "_sb", "_sfirst", "_soff")
 
 
 def read_security_list(spark: SparkSession, path: str) -> DataFrame:
@@ -82,8 +107,8 @@ def read_security_list(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("_f"), F.col("_metadata.file_block_start").alias("_b"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    w = Window.orderBy("_f", "_b", "_id")
-    return df.select(F.row_number().over(w).cast("long").alias("list_pos"), "code", "name")
+    numbered = number_scanned_rows(df, "_f", "_b", "_id", "list_pos", per_file=False)
+    return numbered.select("list_pos", "code", "name")
 
 
 def write_csv(df: DataFrame, path: str, headers: list[tuple[str, str]] | None = None, mode: str = "errorifexists") -> None:

@@ -59,3 +59,43 @@ def test_csv_and_store_sinks(spark, tmp_path):
     append_store(df.filter("statement = 'lrb'"), store)
     counts = {r.statement: r["count"] for r in spark.read.parquet(store).groupBy("statement").count().collect()}
     assert counts == {"lrb": 2, "zyzb": 1}
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Split every file scan into pieces of about 2 KB, so one file is read by several tasks."""
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    old = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+def test_line_order_survives_files_split_across_tasks(spark, tmp_path, small_splits):
+    folder = str(tmp_path / "facts")
+    os.makedirs(folder)
+    for b in range(3):
+        rows = [["24-12-31", "12-31", str(i), "组", f"b{b}m{i}", f"{i % 7:05d}", "港元"] for i in range(300 + 50 * b)]
+        _write(folder, f"lrb_data_{b}.csv", CSV_HEADERS["lrb"], rows)
+    df = read_statement_folder(spark, folder)
+    assert df.rdd.getNumPartitions() > 3
+    got = df.collect()
+    for b in range(3):
+        mine = sorted((r.seq, r.metric_name) for r in got if r.batch_id == f"lrb_data_{b}.csv")
+        assert mine == [(i + 1, f"b{b}m{i}") for i in range(300 + 50 * b)]
+
+
+def test_security_list_positions_across_splits_and_files(spark, tmp_path, small_splits):
+    from ledgerframe.sources.files import read_security_list
+
+    folder = str(tmp_path / "list")
+    os.makedirs(folder)
+    expected = []
+    for part in ("a", "b"):
+        rows = [[f"{i:05d}" if i % 4 else str(i), f"{part}名{i}", "1,000", "股本"] for i in range(200)]
+        _write(folder, f"list_{part}.csv", ["股份代號", "股份簡稱", "每手買賣單位", "類別"], rows)
+        expected += [(r[0], r[1]) for r in rows]
+    got = read_security_list(spark, folder).collect()
+    assert sorted((r.list_pos, r.code, r.name) for r in got) == [(i + 1, c, n) for i, (c, n) in enumerate(expected)]
