@@ -25,6 +25,7 @@ from ledgerframe.functions import (
     trim_ws,
     with_value,
 )
+from ledgerframe.operators.numbering import number_rows
 from ledgerframe.schema import FACT_DATA_COLUMNS, STATEMENTS, UNIT_SCALE
 
 
@@ -140,10 +141,8 @@ def compact_facts(rows: DataFrame) -> DataFrame:
     their original line order.
     """
     kept = dedup_within_file(rows.withColumn("code", normalize_code("code")))
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    return kept.withColumn("line_no", F.row_number().over(w).cast("long")).select(
-        "file_name", "line_no", *FACT_DATA_COLUMNS
-    ).select(
+    renumbered = number_rows(kept, "line_no", name="_line", by=("file_name",))
+    return renumbered.select("file_name", F.col("_line").alias("line_no"), *FACT_DATA_COLUMNS).select(
         "file_name", "line_no", "landed_at", "period_raw", "fy_end_raw", "value_raw",
         "metric_group", "metric_name", "code", "currency",
     )

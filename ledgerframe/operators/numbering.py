@@ -17,6 +17,9 @@ A bucket holds the rows of a slice of the key range; keys spread over their
 range (list positions, timestamps) give buckets of similar size. Equal keys
 share a bucket, so one key value repeated in a large share of the rows stays
 in one task; the keys numbered here are positions or times, not categories.
+
+Numbering per group (``by``) works the same way with a key range per group,
+taken from an aggregation joined back on the group.
 """
 
 from __future__ import annotations
@@ -39,28 +42,53 @@ def number_rows(
     ties: tuple[str, ...] = (),
     name: str = "seq",
     buckets: int | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in the order of ``key`` ascending with nulls last, then ``ties`` ascending.
 
     ``key`` is a numeric, date or timestamp column. Rows equal in ``key`` and
     every tie column get numbers in an unspecified order among themselves, as
     with ``row_number``. ``buckets`` defaults to four per shuffle partition.
+    With ``by``, numbering restarts in each group of those columns (null
+    equal to null), like a window partitioned by them: the key range and the
+    buckets are then per group, so a group holding a large share of the rows
+    is still numbered by many tasks.
     """
     spark = df.sparkSession
     nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = df.schema[key].dataType.typeName()
     k = _key_as_double(F.col(key), kind)
-    lo = df.agg(F.min(k)).scalar()
-    hi = df.agg(F.max(k)).scalar()
+    if by:
+        ranges = df.groupBy(*by).agg(F.min(k).alias("_nlo"), F.max(k).alias("_nhi"))
+        ranges = ranges.select(*[F.col(c).alias(f"_ng_{c}") for c in by], "_nlo", "_nhi")
+        cond = _same(by, "_ng_")
+        base = df.join(ranges, cond).drop(*[f"_ng_{c}" for c in by])
+        lo, hi = F.col("_nlo"), F.col("_nhi")
+    else:
+        base = df
+        lo = df.agg(F.min(k)).scalar()
+        hi = df.agg(F.max(k)).scalar()
     inside = F.coalesce(F.width_bucket(k, lo, hi + F.lit(1.0), F.lit(nb)), F.lit(0))
     bucket = F.when(k.isNull(), F.lit(nb + 2)).otherwise(inside)
-    tagged = df.withColumn("_nb", bucket.cast("long"))
-    counts = tagged.groupBy("_nb").agg(F.count(F.lit(1)).alias("_nc"))
-    before = Window.orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_nb", F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_no"))
+    tagged = base.withColumn("_nb", bucket.cast("long")).drop("_nlo", "_nhi")
+    counts = tagged.groupBy(*by, "_nb").agg(F.count(F.lit(1)).alias("_nc"))
+    before = Window.partitionBy(*by).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(c).alias(f"_no_{c}") for c in by],
+        F.col("_nb").alias("_no_nb"),
+        F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_no"),
+    )
     order = [F.col(key).asc_nulls_last(), *[F.col(c).asc() for c in ties]]
-    within = Window.partitionBy("_nb").orderBy(*order)
+    within = Window.partitionBy(*by, "_nb").orderBy(*order)
     numbered = tagged.withColumn("_nr", F.row_number().over(within))
-    out = numbered.join(F.broadcast(offsets), "_nb")
-    cols = [c for c in df.columns]
-    return out.select((F.col("_no") + F.col("_nr")).cast("long").alias(name), *cols)
+    cond = _same(by, "_no_") & (F.col("_nb") == F.col("_no_nb"))
+    # Without groups the offsets hold one row per bucket: a size bounded by ``buckets``.
+    out = numbered.join(offsets if by else F.broadcast(offsets), cond)
+    return out.select((F.col("_no") + F.col("_nr")).cast("long").alias(name), *df.columns)
+
+
+def _same(by: tuple[str, ...], prefix: str) -> Column:
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(prefix + c))
+    return cond

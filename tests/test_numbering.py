@@ -64,3 +64,19 @@ def test_plan_has_no_single_partition_window_over_rows(spark):
     plan = number_rows(df, "k")._jdf.queryExecution().executedPlan().toString()
     # The only unpartitioned window is over the per-bucket counts.
     assert "hashpartitioning(_nb" in plan
+
+
+def test_numbers_per_group_match_a_partitioned_window(spark):
+    rng = random.Random(11)
+    # One large group, small groups, a null group; keys repeat across groups and within them.
+    groups = ["big"] * 300 + [f"g{i % 9}" for i in range(120)] + [None] * 20
+    rows = [(g, rng.choice([None, rng.randint(0, 40), 10**9]), f"t{i:04d}") for i, g in enumerate(groups)]
+    df = spark.createDataFrame(rows, "g string, k long, t string").repartition(4)
+    got = number_rows(df, "k", ties=("t",), by=("g",), buckets=5)
+    w = Window.partitionBy("g").orderBy(F.col("k").asc_nulls_last(), F.col("t").asc())
+    want = df.withColumn("seq", F.row_number().over(w).cast("long"))
+
+    def key(r):
+        return (r.g or "", r.seq, r.k, r.t)
+
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
