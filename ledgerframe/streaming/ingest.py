@@ -28,14 +28,21 @@ def _store_batch(store: str):
         spark = batch.sparkSession
         rows = with_statement(batch.filter(known_file())).withColumn("code", normalize_code("code"))
         rows = rows.dropDuplicates(["file_name", "line_no"]).select(*STORE_COLUMNS)
-        # The names of the files in one micro-batch: bounded by the files taken per trigger.
-        names = [r["file_name"] for r in rows.select("file_name").distinct().collect()]
-        if not names:
-            return
-        if path_exists(spark, store):
-            held = read_store(spark, store).filter(F.col("file_name").isin(names)).select("file_name", "line_no")
-            rows = rows.join(held, ["file_name", "line_no"], "left_anti")
-        append_store(rows, store, STORE_PARTITIONS)
+        # Read twice (file names, then the write): kept on the executors between
+        # the two, recomputed from the delivered files if an executor is lost.
+        rows = rows.persist()
+        try:
+            # The names of the files in one micro-batch: bounded by the files taken per trigger.
+            names = [r["file_name"] for r in rows.select("file_name").distinct().collect()]
+            if not names:
+                return
+            new = rows
+            if path_exists(spark, store):
+                held = read_store(spark, store).filter(F.col("file_name").isin(names)).select("file_name", "line_no")
+                new = rows.join(held, ["file_name", "line_no"], "left_anti")
+            append_store(new, store, STORE_PARTITIONS)
+        finally:
+            rows.unpersist()
 
     return write
 
