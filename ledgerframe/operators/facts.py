@@ -318,3 +318,23 @@ def late_files(rows: DataFrame, days: int = 7) -> DataFrame:
         "lag_days",
         F.col("n_rows").cast("long"),
     )
+
+
+def currency_switches(rows: DataFrame) -> DataFrame:
+    """Fact files in which a security's statement is reported in other currencies than in its previous file.
+
+    Values of one security are comparable across runs only in one currency.
+    Each (code, statement, file) is reduced to its sorted set of non-null
+    currencies (one aggregation, partial before the shuffle); files are then
+    ordered per code and statement by arrival and name, a window over one row
+    per file, and a file is listed when its set differs from the previous
+    file's. Files whose rows carry no currency are left out of the sequence.
+    """
+    typed = typed_rows(rows, drop_null_codes=True)
+    per_file = typed.groupBy("code", "statement", "file_name").agg(
+        F.min("landed_at").alias("landed_at"), F.array_sort(F.collect_set("currency")).alias("currencies")
+    ).filter(F.size("currencies") > 0)
+    w = Window.partitionBy("code", "statement").orderBy("landed_at", "file_name")
+    seq = per_file.withColumn("previous_currencies", F.lag("currencies").over(w))
+    changed = seq.filter(F.col("previous_currencies").isNotNull() & (F.col("currencies") != F.col("previous_currencies")))
+    return changed.select("code", "statement", "file_name", "landed_at", "currencies", "previous_currencies")

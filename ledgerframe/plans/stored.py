@@ -108,6 +108,10 @@ def currency_mix(spark, folder):
     return facts.currency_mix(_t(spark, folder, "statement_rows"))
 
 
+def currency_switches(spark, folder):
+    return facts.currency_switches(_t(spark, folder, "statement_rows"))
+
+
 def scan_statement_files(spark, folder):
     from ledgerframe.sources.files import statement_files_from_rows
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerframe.operators.report import fiscal_calendar, preview_report, statement_report
 from tests.report_rows import EXPECTED, report_inputs
 
@@ -50,8 +52,6 @@ def test_preview_takes_first_rows_per_statement(spark):
 
 
 def test_late_files_against_stamps(spark):
-    import datetime as dt
-
     from ledgerframe.operators.facts import late_files
 
     day = dt.datetime(2025, 5, 1)
@@ -72,3 +72,27 @@ def test_late_files_against_stamps(spark):
         "lrb_data_20250501_000000.csv": ("lrb", day, 10.0, 2),
         "backup_lrb_data_20250501_000000.csv": ("backup", day, 10.5, 1),
     }
+
+
+def test_currency_switches_follow_file_arrival(spark):
+    from ledgerframe.operators.facts import currency_switches
+
+    t = dt.datetime(2025, 1, 1)
+    # Made-up store rows of one security over four runs: HKD, no currency, CNY, CNY; a backup
+    # copy in USD (unknown prefix, ignored) and a second security that stays in HKD.
+    rows = [
+        ("lrb_data_1.csv", 1, t, "00001", "港元"),
+        ("lrb_data_2.csv", 1, t + dt.timedelta(days=30), "1", None),
+        ("lrb_data_3.csv", 1, t + dt.timedelta(days=60), "00001", "人民币"),
+        ("lrb_data_3.csv", 2, t + dt.timedelta(days=60), "00001", None),
+        ("lrb_data_4.csv", 1, t + dt.timedelta(days=90), " 1", "人民币"),
+        ("backup_lrb_data_4.csv", 1, t + dt.timedelta(days=91), "00001", "美元"),
+        ("lrb_data_1.csv", 2, t, "00002", "港元"),
+        ("lrb_data_4.csv", 2, t + dt.timedelta(days=90), "00002", "港元"),
+    ]
+    schema = "file_name string, line_no long, landed_at timestamp_ntz, code string, currency string"
+    df = spark.createDataFrame(rows, schema)
+    for c in ("period_raw", "fy_end_raw", "value_raw", "metric_group", "metric_name"):
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    got = [(r.code, r.file_name, r.currencies, r.previous_currencies) for r in currency_switches(df).collect()]
+    assert got == [("00001", "lrb_data_3.csv", ["人民币"], ["港元"])]
