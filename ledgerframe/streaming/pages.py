@@ -27,9 +27,14 @@ def _facts_batch(store: str):
                 .distinct()
             )
             captures = captures.join(done, "capture_id", "left_anti")
-        facts = pages_to_facts(captures).select(*PAGE_FACT_COLUMNS)
-        if not facts.isEmpty():
-            append_store(facts, store)
+        # Kept between the emptiness test and the write, so each page is parsed once
+        # (a lost executor's share is parsed again from the delivered files).
+        facts = pages_to_facts(captures).select(*PAGE_FACT_COLUMNS).persist()
+        try:
+            if not facts.isEmpty():
+                append_store(facts, store)
+        finally:
+            facts.unpersist()
 
     return write
 
