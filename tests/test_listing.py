@@ -23,7 +23,7 @@ def test_unknown_checkpoint_is_an_error(spark):
 
 
 def _schedule_by_steps(codes, checkpoint, n):
-    """The next-batch rule repeated one batch at a time, as a reference."""
+    """The next-batch rule repeated one batch at a time, as a brute-force check."""
     norm = [None if c is None else (c.strip().zfill(5) if c.strip().isdigit() and len(c.strip()) <= 4 else c.strip()) for c in codes]
     out, seen, c, k = [], set(), checkpoint, 0
     while True:
