@@ -141,7 +141,8 @@ def compact_facts(rows: DataFrame) -> DataFrame:
     their original line order.
     """
     kept = dedup_within_file(rows.withColumn("code", normalize_code("code")))
-    renumbered = number_rows(kept, "line_no", name="_line", by=("file_name",))
+    # Buckets of 65,536 lines: a file of any length is renumbered by many tasks.
+    renumbered = number_rows(kept, "line_no", name="_line", by=("file_name",), width=65536)
     return renumbered.select("file_name", F.col("_line").alias("line_no"), *FACT_DATA_COLUMNS).select(
         "file_name", "line_no", "landed_at", "period_raw", "fy_end_raw", "value_raw",
         "metric_group", "metric_name", "code", "currency",

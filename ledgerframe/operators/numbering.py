@@ -43,6 +43,7 @@ def number_rows(
     name: str = "seq",
     buckets: int | None = None,
     by: tuple[str, ...] = (),
+    width: float | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in the order of ``key`` ascending with nulls last, then ``ties`` ascending.
 
@@ -52,12 +53,19 @@ def number_rows(
     With ``by``, numbering restarts in each group of those columns (null
     equal to null), like a window partitioned by them: the key range and the
     buckets are then per group, so a group holding a large share of the rows
-    is still numbered by many tasks.
+    is still numbered by many tasks. A fixed bucket ``width`` (in key units)
+    replaces the key range, saving the pass that finds it; it suits keys of a
+    known spread, such as line numbers.
     """
     spark = df.sparkSession
     nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = df.schema[key].dataType.typeName()
     k = _key_as_double(F.col(key), kind)
+    if width is not None:
+        tagged = df.withColumn(
+            "_nb", F.when(k.isNull(), F.lit(2**62)).otherwise(F.floor(k / F.lit(float(width)))).cast("long")
+        )
+        return _number_in_buckets(df, tagged, key, ties, name, by, bounded=False)
     if by:
         ranges = df.groupBy(*by).agg(F.min(k).alias("_nlo"), F.max(k).alias("_nhi"))
         ranges = ranges.select(*[F.col(c).alias(f"_ng_{c}") for c in by], "_nlo", "_nhi")
@@ -71,6 +79,18 @@ def number_rows(
     inside = F.coalesce(F.width_bucket(k, lo, hi + F.lit(1.0), F.lit(nb)), F.lit(0))
     bucket = F.when(k.isNull(), F.lit(nb + 2)).otherwise(inside)
     tagged = base.withColumn("_nb", bucket.cast("long")).drop("_nlo", "_nhi")
+    return _number_in_buckets(df, tagged, key, ties, name, by, bounded=not by)
+
+
+def _number_in_buckets(
+    df: DataFrame, tagged: DataFrame, key: str, ties: tuple[str, ...], name: str, by: tuple[str, ...], bounded: bool
+) -> DataFrame:
+    """Rows of ``tagged`` (``df`` with an order-preserving bucket ``_nb``) numbered by bucket offsets.
+
+    ``bounded`` says the offsets table has at most one row per bucket of a
+    fixed bucket count, so it is broadcast; otherwise adaptive execution
+    broadcasts it once its measured size allows.
+    """
     counts = tagged.groupBy(*by, "_nb").agg(F.count(F.lit(1)).alias("_nc"))
     before = Window.partitionBy(*by).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -82,8 +102,7 @@ def number_rows(
     within = Window.partitionBy(*by, "_nb").orderBy(*order)
     numbered = tagged.withColumn("_nr", F.row_number().over(within))
     cond = _same(by, "_no_") & (F.col("_nb") == F.col("_no_nb"))
-    # Without groups the offsets hold one row per bucket: a size bounded by ``buckets``.
-    out = numbered.join(offsets if by else F.broadcast(offsets), cond)
+    out = numbered.join(F.broadcast(offsets) if bounded else offsets, cond)
     return out.select((F.col("_no") + F.col("_nr")).cast("long").alias(name), *df.columns)
 
 

@@ -80,3 +80,19 @@ def test_numbers_per_group_match_a_partitioned_window(spark):
         return (r.g or "", r.seq, r.k, r.t)
 
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+
+@pytest.mark.parametrize("by", [(), ("g",)])
+def test_fixed_width_buckets_match_a_window(spark, by):
+    rng = random.Random(5)
+    # Line-number-like keys with gaps, repeats and nulls, spread over many width-7 buckets.
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, rng.randint(0, 200), -3]), f"t{i:03d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, k long, t string")
+    got = number_rows(df, "k", ties=("t",), by=by, width=7)
+    w = Window.partitionBy(*by).orderBy(F.col("k").asc_nulls_last(), F.col("t").asc())
+    want = df.withColumn("seq", F.row_number().over(w).cast("long"))
+
+    def key(r):
+        return (r.g or "", r.seq, r.k, r.t)
+
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
