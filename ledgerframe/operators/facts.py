@@ -53,14 +53,18 @@ def typed_rows(rows: DataFrame, drop_null_codes: bool = False) -> DataFrame:
     return out
 
 
-def with_parsed(rows: DataFrame) -> DataFrame:
-    """Add ``period_end``, ``period_month``, ``fy_end_month``, ``unit`` and ``value``."""
-    dated = (
+def with_dates(rows: DataFrame) -> DataFrame:
+    """Add ``period_end``, ``period_month`` and ``fy_end_month``."""
+    return (
         rows.withColumn("period_end", parse_period_end("period_raw"))
         .withColumn("period_month", period_month("period_end"))
         .withColumn("fy_end_month", fiscal_year_end_month("fy_end_raw"))
     )
-    return with_value(dated)
+
+
+def with_parsed(rows: DataFrame) -> DataFrame:
+    """Add ``period_end``, ``period_month``, ``fy_end_month``, ``unit`` and ``value``."""
+    return with_value(with_dates(rows))
 
 
 def dedup_within_file(rows: DataFrame) -> DataFrame:
@@ -121,17 +125,21 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_facts(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_facts(rows: DataFrame, keep: tuple[str, ...] = (), values: bool = True) -> DataFrame:
     """Typed facts: normalized code, parsed period and value, annual flag and per-file metric order.
 
     Rows of unknown statement type are dropped and rows repeated within a file
     keep their first line. ``keep`` names extra input columns to carry along.
+    With ``values=False`` the ``unit`` and ``value`` columns are left out, for
+    callers that filter first and parse the values of the kept rows only.
     """
     typed = typed_rows(rows)
     deduped = dedup_within_file(typed)
-    parsed = with_parsed(deduped).withColumn("is_annual", annual_flag("period_month", "fy_end_month"))
+    parsed = (with_parsed if values else with_dates)(deduped)
+    parsed = parsed.withColumn("is_annual", annual_flag("period_month", "fy_end_month"))
     ordered = attach_metric_order(parsed, metric_order(rows))
-    return ordered.select(*CLEAN_COLUMNS, *[c for c in keep if c not in CLEAN_COLUMNS])
+    cols = CLEAN_COLUMNS if values else [c for c in CLEAN_COLUMNS if c not in ("unit", "value")]
+    return ordered.select(*cols, *[c for c in keep if c not in cols])
 
 
 def compact_facts(rows: DataFrame) -> DataFrame:
