@@ -94,3 +94,22 @@ def test_tables_currency_and_missing(spark):
     assert cur == {1: "港元", 2: None}
     miss = {r.capture_id: (r.missing, r.n_present) for r in missing_tables(caps).collect()}
     assert miss == {1: (["xjllb", "zyzb"], 2), 2: (["lrb", "xjllb", "zcfzb", "zyzb"], 0)}
+
+
+def test_page_store_diff_compares_with_the_newest_store_value(spark):
+    from ledgerframe.operators.pages import page_store_diff
+    from tests.fixtures import statement_rows
+
+    t1, t2 = dt.datetime(2025, 3, 1), dt.datetime(2025, 9, 1)
+    caps = _captures(spark, [("700", PAGE)])
+    rows = statement_rows(spark, [
+        # Same value as the page, in other units: no difference.
+        ("zcfzb_data_1.csv", 1, "700", "24-06-30", "12-31", "流动资产", "现金", "15000万", "港元", t1),
+        # The page agrees with the older file, not with the newer one: a difference.
+        ("zcfzb_data_1.csv", 2, "00700", "23-12-31", "12-31", "流动资产", "现金", "1234.5", "港元", t1),
+        ("zcfzb_data_2.csv", 1, " 700", "23-12-31", "12-31", "流动资产", "现金", "999", "港元", t2),
+        # A fact the page does not hold.
+        ("zcfzb_data_2.csv", 2, "00700", "23-12-31", "12-31", "流动资产", "存货", "5", "港元", t2),
+    ])
+    got = [tuple(r) for r in page_store_diff(caps, rows).collect()]
+    assert got == [("00700", "zcfzb", dt.date(2023, 12, 31), "流动资产", "现金", 999.0, 1234.5)]
