@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import archives, contamination, packing, repetition, token_files, tokens, toxicity, url_rules
+from ledgerframe.llm import archives, contamination, lines, near_documents, packing, repetition, substrings, token_files, tokens, toxicity, url_rules
 from ledgerframe.session import scratch_path
 from ledgerframe.sources.tables import read_table
 
@@ -55,3 +55,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "archives")
     archives.write_archives(read_table(spark, folder, "pages"), target)
     return archives.read_archives(spark, target, payload=False).drop("payload", "url")
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = substrings.cut_repeats(read_table(spark, folder, "documents"), scratch_path(spark, "substrings"))
+    removed = F.aggregate("cut", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return cut.select("doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("cut").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that near copies connect."""
+    return near_documents.join_documents(read_table(spark, folder, "documents"), scratch_path(spark, "near-documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that it shares, nearly or exactly, with an earlier line."""
+    return lines.cut_lines(read_table(spark, folder, "documents"), scratch_path(spark, "lines"), counts=True)

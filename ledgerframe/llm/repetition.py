@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerframe.llm.text import BYTE_VALUES, Hashes, Words, map_texts, mix, owners, text_bytes
+from ledgerframe.llm.text import BYTE_VALUES, Hashes, Words, line_spans, map_texts, mix, owners, text_bytes
 
 WINDOW = 5  # words in a window of the plain repetition rule
 MIN_WORDS = 10  # shortest repeated substring that counts as repetition
@@ -96,13 +96,8 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     letters = np.bincount(owner, chars[words.end] - chars[words.start], size).astype(np.int64)
 
-    # Lines end at a line feed or with their text; those without a word do not count.
-    cut = np.flatnonzero(data == 10)
-    line_start = np.union1d(bounds[:-1][np.diff(bounds) > 0], cut + 1)
-    line_start = line_start[line_start < len(data)]
-    line_row = np.searchsorted(bounds, line_start, "right") - 1
-    next_cut = np.append(cut, len(data))[np.searchsorted(cut, line_start)]
-    line_end = np.minimum(next_cut, bounds[line_row + 1])
+    # Lines without a word do not count.
+    line_start, line_end, line_row, _ = line_spans(data, bounds)
     full = np.searchsorted(words.start, line_start) < np.searchsorted(words.start, line_end)
     line_start, line_end, line_row = line_start[full], line_end[full], line_row[full]
     line = mix(mix(Hashes(BYTE_VALUES[data]).of(line_start, line_end)) ^ mix(line_row))

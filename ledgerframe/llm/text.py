@@ -54,8 +54,8 @@ class Hashes:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column, and where each text begins and ends; null counts as empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """All bytes of a string or binary column, and where each value begins and ends; null counts as empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or bounds[-1] == bounds[0]:
@@ -93,6 +93,18 @@ class Words:
         return first, mix(Hashes(self.hash).of(first, last)), row
 
 
+def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, text and number of each line that is not empty; a line ends at a line feed or with its text."""
+    cut = np.flatnonzero(data == 10)
+    start = np.union1d(bounds[:-1][np.diff(bounds) > 0], cut + 1)
+    start = start[start < len(data)]
+    row = np.searchsorted(bounds, start, "right") - 1
+    at = np.searchsorted(cut, start)
+    end = np.minimum(np.append(cut, len(data))[at], bounds[row + 1])
+    full = start < end
+    return start[full], end[full], row[full], (at - np.searchsorted(cut, bounds[row]))[full]
+
+
 def shingle_sets(column: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each lower-cased text in ascending order, and the texts' bounds in them."""
     data, bounds = text_bytes(column)
