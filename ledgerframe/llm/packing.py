@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.text import slices
-from ledgerframe.llm.tokens import Encoder, id_lists
+from ledgerframe.llm.tokens import encoder, id_lists
 
 #: Pieces of one length placed alike: from the first-th on, each sequence from ``sequence`` on
 #: takes ``each`` of them, the first at ``offset``.
@@ -88,11 +88,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end: int, capacity: int, id_c
     """Pieces of at most ``capacity`` tokens, numbered by length within each task that cut them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = Encoder(tokenizer, end), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encode, task, seen = encoder(tokenizer, end).encode, TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in slices(batch, text):
                 rows, place, number, ids = [], [], [], []
-                for row, encoded in enumerate(encoder.encode(part[text].to_pylist())):
+                for row, encoded in enumerate(encode(part[text].to_pylist())):
                     for at in range(0, len(encoded), 4 * capacity):
                         ids.append(encoded[at : at + 4 * capacity])
                         rows.append(row)

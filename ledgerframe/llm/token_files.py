@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.text import slices
-from ledgerframe.llm.tokens import Encoder, id_lists
+from ledgerframe.llm.tokens import encoder, id_lists
 
 LAYOUT = {
     "compression": "zstd",
@@ -36,10 +36,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int, id
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = Encoder(tokenizer, end), TaskContext.get().partitionId(), 0
+        encode, part, place = encoder(tokenizer, end).encode, TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in slices(batch, text):
-                ids = id_lists(encoder.encode(piece[text].to_pylist()))
+                ids = id_lists(encode(piece[text].to_pylist()))
                 starts = ids.offsets.to_numpy().astype("int64")
                 columns = [piece[id_column], pa.array([part] * len(ids), pa.int32()), pa.array(place + starts[:-1]), pa.array((starts[1:] - starts[:-1])), ids]
                 place += int(starts[-1])

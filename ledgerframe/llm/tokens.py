@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end], np.uint32).tobytes()
         self.mark = self.ids(" " + MARK)
+        self.stops = {stop: self.ids(stop) for stop in ",."}
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
@@ -46,6 +48,9 @@ class Encoder:
         """Remember the ids of words that follow a space, encoding them together."""
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
+        # Letters never share a token with the comma or full stop after them.
+        stopped = {w for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()}
+        words = words - stopped | {w[:-1] for w in stopped} - self.known.keys()
         plain = [w for w in words if MARK not in w and len(w) < LONG_WORD]
         self.known.update((w, self.ids(" " + w)) for w in words if MARK in w and len(w) < LONG_WORD)
         text = "".join([f" {w} {MARK}" for w in plain])
@@ -53,6 +58,7 @@ class Encoder:
         ends = np.flatnonzero(ids == np.frombuffer(self.mark, np.uint32)[0]) * 4
         raw = ids.tobytes()
         self.known.update(zip(plain, [raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]))
+        self.known.update((w, self.known[w[:-1]] + self.stops[w[-1]]) for w in stopped if len(w) <= LONG_WORD)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each whole text and the end id; null counts as empty."""
@@ -74,6 +80,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str, end: int) -> Encoder:
+    """The encoder of a Python worker, which keeps the words it knows from task to task."""
+    return Encoder(path, end)
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """An Arrow list column from little-endian 32-bit ids."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
