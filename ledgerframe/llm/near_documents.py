@@ -44,7 +44,7 @@ def join_documents(docs: DataFrame, scratch: str, id_column: str = "doc_id", tex
     points.write.parquet(f"{scratch}/points")
     points = spark.read.parquet(f"{scratch}/points")
     items = sketches.join(points.select("id", *same), same).where("doc_id = id").select("id", "bands", "sketch").dropDuplicates(["id"])
-    candidates(items, BANDING).write.parquet(f"{scratch}/pairs")
+    candidates(items, BANDING, scratch).write.parquet(f"{scratch}/pairs")
     pairs = spark.read.parquet(f"{scratch}/pairs")
 
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()

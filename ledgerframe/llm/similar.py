@@ -34,8 +34,9 @@ class Banding:
     def sketch(self, value: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The band keys of each text, and a byte of each of its MinHash values; null for empty sets."""
         full = np.flatnonzero(np.diff(bounds))
-        factors = mix(np.arange(1, self.bands * self.rows + 1)) | np.uint64(1)
-        least = np.empty((len(full), len(factors)), np.uint64)
+        factors = (mix(np.arange(1, self.bands * self.rows + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        value = (value >> np.uint64(32)).astype(np.uint32)
+        least = np.empty((len(full), len(factors)), np.uint32)
         for i, factor in enumerate(factors if len(full) else ()):
             least[:, i] = np.minimum.reduceat(value * factor, bounds[full])
         keys = np.zeros((len(full), self.bands), np.uint64)
@@ -49,11 +50,12 @@ class Banding:
         return lists.take(index), pa.array([s.tobytes() for s in sketches], pa.binary()).take(index)
 
 
-def candidates(items: DataFrame, banding: Banding) -> DataFrame:
+def candidates(items: DataFrame, banding: Banding, scratch: str) -> DataFrame:
     """Pairs (a, b) of a region's member and pivot, from rows of id, ``bands`` and ``sketch``."""
     held = items.select("id", F.explode("bands").alias("band"))
     regions = held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    held = held.join(regions, "band")
+    held.join(regions, "band").write.parquet(f"{scratch}/regions")
+    held = items.sparkSession.read.parquet(f"{scratch}/regions")
     central = held.groupBy("id").agg(F.sum("n").alias("company"))
     held = held.join(central, "id")
     pivots = held.groupBy("band").agg(F.max(F.struct("company", "id")).alias("most"), F.min("id").alias("first"))
@@ -71,6 +73,13 @@ def candidates(items: DataFrame, banding: Banding) -> DataFrame:
     return pairs.select("a", "b", "a_sketch", "b_sketch").mapInArrow(agree, "a long, b long")
 
 
+def distinct(value: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, hashed with the text's number, and those numbers."""
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    value, first = np.unique(mix(value ^ mix(row)), return_index=True)
+    return value, row[first]
+
+
 def verified(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: int) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of ``percent`` or more; ``texts`` has id and text."""
     for side in ("a", "b"):
@@ -80,13 +89,9 @@ def verified(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: in
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                (x, p), (y, q) = (shingles(part[f"{side}_text"]) for side in ("a", "b"))
-                sizes = []
-                for i in range(part.num_rows):
-                    a, b = x[p[i] : p[i + 1]], y[q[i] : q[i + 1]]
-                    common = len(np.intersect1d(a, b))
-                    sizes.append(100 * common >= percent * (len(np.unique(a)) + len(np.unique(b)) - common))
-                yield part.select(["a", "b"]).filter(pa.array(sizes, pa.bool_()))
+                (a, a_pair), (b, b_pair) = (distinct(*shingles(part[f"{side}_text"])) for side in ("a", "b"))
+                size = [np.bincount(pair, minlength=part.num_rows) for pair in (a_pair, b_pair, a_pair[np.isin(a, b, assume_unique=True)])]
+                yield part.select(["a", "b"]).filter(pa.array(100 * size[2] >= percent * (size[0] + size[1] - size[2])))
 
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
