@@ -59,7 +59,7 @@ def choose_words(toxic: list[np.ndarray], other: list[np.ndarray], seed: int) ->
     elsewhere = np.where(known[at] == words, seen[at], 0) / len(b)
     share = count / len(a)
     score = (share - elsewhere) / np.sqrt((share + elsewhere) / len(a) + 1 / len(a) ** 2)
-    return np.sort(words[np.argsort(-score, kind="stable")[:TELLING]][np.sort(-score)[:TELLING] < -2])
+    return np.sort(words[np.argsort(-score, kind="stable")[:TELLING]][np.sort(-score)[:TELLING] < -3])
 
 
 def fit(toxic: np.ndarray, other: np.ndarray, prior: float) -> np.ndarray:
