@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.text import Words, binary_rows, map_texts, text_bytes
 
 SAMPLE = 5_000  # training documents of each kind, toxic and unlabelled
-TELLING = 200  # words that a classifier looks at
+TELLING = 500  # words that a classifier looks at
 CLASSIFIERS = 3
-STEPS = 250
+STEPS = 300
 BREAKS = ~np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ'", *range(128, 256)])
 
 
@@ -59,7 +59,7 @@ def choose_words(toxic: list[np.ndarray], other: list[np.ndarray], seed: int) ->
     elsewhere = np.where(known[at] == words, seen[at], 0) / len(b)
     share = count / len(a)
     score = (share - elsewhere) / np.sqrt((share + elsewhere) / len(a) + 1 / len(a) ** 2)
-    return np.sort(words[np.argsort(-score, kind="stable")[:TELLING]][np.sort(-score)[:TELLING] < -3])
+    return np.sort(words[np.argsort(-score, kind="stable")[:TELLING]][np.sort(-score)[:TELLING] < -2.5])
 
 
 def fit(toxic: np.ndarray, other: np.ndarray, prior: float) -> np.ndarray:
