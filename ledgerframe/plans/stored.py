@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators import attempts as att
 from ledgerframe.operators import audit, facts, history, listing, pages, report
-from ledgerframe.session import balance, tune
+from ledgerframe.session import tune
 from ledgerframe.sources.tables import read_table
 
 
-# Tables whose rows carry per-row parsing work (regular expressions, HTML),
-# with the columns that identify a row.
-_HEAVY = {"statement_rows": ("file_name", "line_no"), "captures": ("capture_id",)}
-
-
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tune(spark)
-    df = read_table(spark, folder, name)
-    return balance(df, *_HEAVY[name]) if name in _HEAVY else df
+    return read_table(spark, folder, name)
 
 
 # Fact store ---------------------------------------------------------------------------
@@ -274,7 +268,7 @@ def next_batch(spark, folder):
 
 def batch_schedule(spark, folder):
     lst = _t(spark, folder, "listings")
-    return listing.batch_schedule(lst, _first_listed_code(lst), n=10)
+    return listing.batch_schedule(lst, _first_listed_code(lst))
 
 
 def security_list_from_pages(spark, folder):

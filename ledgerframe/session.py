@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution re-plans joins from runtime
 # sizes (a side is broadcast only once its measured size is under the
 # threshold, otherwise the sort-merge plan stays), splits skewed shuffle
-# partitions and coalesces small ones; timestamps have no time zone.
+# partitions and coalesces small ones; scans of a few large files split into
+# a task per core; timestamps have no time zone.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -78,19 +80,3 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(f, f.relative_to(pkg.parent).as_posix())
         sc.addPyFile(str(target))
     _SHIPPED.add(sc.applicationId)
-
-
-def balance(df, *keys: str, min_partitions: int | None = None):
-    """Spread rows over every core when the input yields fewer partitions than cores.
-
-    A few large input files (or one row group holding many pages) leave
-    per-row work such as parsing to one or two tasks. Rows are hash-partitioned
-    on ``keys`` (round-robin when none are given), which is deterministic under
-    task retries without sorting first. On inputs split into at least as many
-    partitions as cores this returns ``df`` unchanged, so large inputs pay no
-    extra shuffle.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, *keys) if keys else df.repartition(n)

@@ -29,21 +29,20 @@ _NUMERIC_ONLY = re.compile(r"[0-9,+\-.]*[0-9][0-9,+\-.]*")
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-# Largest spans HTML honours.
-_MAX_COLSPAN = 1000
-_MAX_ROWSPAN = 65534
+# A wider cell is an error in the page; rows end with their table, so they need no limit.
+_MAX_COLSPAN = 1_000_000
 
 
 def _classes(attrs: dict) -> set[str]:
     return set((attrs.get("class") or "").split())
 
 
-def _span(value, limit: int) -> int:
+def _span(value) -> int:
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return min(max(n, 1), limit)
+    return max(n, 1)
 
 
 def clean_cell(text: str | None, statement_mode: bool = True) -> str | None:
@@ -95,7 +94,7 @@ class _Table:
         self.end_cell()
         if self.row is None:
             self.start_row()
-        self.cell = _Cell(_span(attrs.get("colspan"), _MAX_COLSPAN), _span(attrs.get("rowspan"), _MAX_ROWSPAN), is_th)
+        self.cell = _Cell(_span(attrs.get("colspan")), _span(attrs.get("rowspan")), is_th)
         self.row.append(self.cell)
 
 
@@ -274,6 +273,8 @@ def _grid(table: _Table, statement_mode: bool) -> tuple[int, list[list[str | Non
         for cell in r:
             fill_pending()
             text = clean_cell("".join(cell.parts), statement_mode)
+            if cell.colspan > _MAX_COLSPAN:
+                raise ValueError(f"a cell spans {cell.colspan} columns")
             for _ in range(cell.colspan):
                 line.append(text)
                 if cell.rowspan > 1:

@@ -9,9 +9,9 @@ walk(k, s, seen) AS (
   UNION ALL
   SELECT w.k + 1, f.fr, list_append(w.seen, f.fr)
   FROM walk w, tot
-  JOIN n ON n.r = least(w.s + 10, tot.total)
+  JOIN n ON n.r = least(w.s + 200, tot.total)
   JOIN firstr f ON f.code = n.code
   WHERE w.s < tot.total AND NOT list_contains(w.seen, f.fr)
 )
 SELECT CAST(w.k AS INTEGER) AS batch_no, CAST(n.r - w.s AS INTEGER) AS rank, n.list_pos, n.code
-FROM walk w, tot JOIN n ON n.r > w.s AND n.r <= least(w.s + 10, tot.total)
+FROM walk w, tot JOIN n ON n.r > w.s AND n.r <= least(w.s + 200, tot.total)

@@ -113,3 +113,26 @@ def test_page_store_diff_compares_with_the_newest_store_value(spark):
     ])
     got = [tuple(r) for r in page_store_diff(caps, rows).collect()]
     assert got == [("00700", "zcfzb", dt.date(2023, 12, 31), "流动资产", "现金", 999.0, 1234.5)]
+
+
+def test_status_needs_the_class_attribute_of_a_tag(spark):
+    pages = ['<div data-class="empty">', 'the text class="empty" alone', '<div id="x" class="a empty b">', '<p class=empty>']
+    rows = spark.createDataFrame([(i, "1", h) for i, h in enumerate(pages)], "capture_id long, code string, html string")
+    got = {r.capture_id: r.status for r in classify_pages(rows).collect()}
+    assert got == {0: "usable", 1: "usable", 2: "Page not found", 3: "Page not found"}
+
+
+def test_tables_come_from_every_page_and_periods_are_no_metric(spark):
+    table = (
+        '<div class="content content_lrb"><table class="commonTable"><thead><tr><td>t</td><td>t</td></tr></thead><tbody>'
+        "<tr><td>报表截止日</td><td>24-12-31</td></tr><tr><td>年结日</td><td>12-31</td></tr><tr><td>营业额</td><td>5</td></tr></tbody></table></div>"
+    )
+    rows = spark.createDataFrame([(1, "1", table), (2, "2", table + "基金概况 基金代码")], "capture_id long, code string, html string")
+    assert {r.capture_id for r in extract_statement_tables(rows).collect()} == {1, 2}
+    assert [(r.capture_id, r.metric_name, r.period_raw, r.value_raw) for r in pages_to_facts(rows).collect()] == [(1, "营业额", "24-12-31", "5")]
+
+
+def test_wide_cells_keep_every_repetition():
+    wide = LRB_TABLE.replace('colspan="3"', 'colspan="1500"')
+    _, tables = parse_statement_page(wide + "</table></div>" if "</table>" not in wide else wide, ["lrb"])
+    assert "1500" in wide and str(tables).count("利润表") == 1500
