@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 600_000  # encoded words a task remembers before it starts afresh
+KNOWN_WORDS = 300_000  # encoded words a worker remembers; the first ones, which hold the frequent words
 LONG_WORD = 64  # characters from which a word is encoded each time
 MARK = "|"  # stands between words that are encoded together
 
@@ -45,9 +45,7 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Remember the ids of words that follow a space, encoding them together."""
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
+        """Add the ids of words that follow a space to the known ones, encoding them together."""
         # Letters never share a token with the comma or full stop after them.
         stopped = {w for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()}
         words = words - stopped | {w[:-1] for w in stopped} - self.known.keys()
@@ -66,6 +64,7 @@ class Encoder:
         new: set[str] = set()
         for words in split:
             new.update(words or ())
+        before = len(self.known)
         self.learn(new - self.known.keys())
         out = []
         for text, words in zip(texts, split):
@@ -77,6 +76,8 @@ class Encoder:
             except KeyError:  # a long word
                 rest = b"".join([self.known.get(w) or self.ids(" " + w) for w in words[1:]])
             out.append(self.ids(words[0]) + rest + self.end)
+        for _ in range(len(self.known) - max(before, KNOWN_WORDS)):
+            self.known.popitem()  # the newest
         return out
 
 
