@@ -125,16 +125,17 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_facts(rows: DataFrame, keep: tuple[str, ...] = (), values: bool = True) -> DataFrame:
+def clean_facts(rows: DataFrame, keep: tuple[str, ...] = (), values: bool = True, repeats: bool = False) -> DataFrame:
     """Typed facts: normalized code, parsed period and value, annual flag and per-file metric order.
 
     Rows of unknown statement type are dropped and rows repeated within a file
     keep their first line. ``keep`` names extra input columns to carry along.
     With ``values=False`` the ``unit`` and ``value`` columns are left out, for
-    callers that filter first and parse the values of the kept rows only.
+    callers that filter first and parse the values of the kept rows only. With
+    ``repeats`` repeated rows stay, for callers that drop repeats from their own result.
     """
     typed = typed_rows(rows)
-    deduped = dedup_within_file(typed)
+    deduped = typed if repeats else dedup_within_file(typed)
     parsed = (with_parsed if values else with_dates)(deduped)
     parsed = parsed.withColumn("is_annual", annual_flag("period_month", "fy_end_month"))
     ordered = attach_metric_order(parsed, metric_order(rows))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions import normalize_code, trim_ws
 from ledgerframe.operators.numbering import number_rows
-from ledgerframe.session import ship_package
+from ledgerframe.session import scratch_path, ship_package
 
 # Header texts of the exchange listing table: code, short name, lot size, category.
 LIST_TABLE_CLASS = "table-stocklist"
@@ -141,36 +141,37 @@ def batch_schedule(listings: DataFrame, checkpoint: str, n: int = 200) -> DataFr
 
 # Exchange listing pages ---------------------------------------------------------------
 
-_LIST_ARROW = pa.schema([
-    ("page_id", pa.int64()), ("row_pos", pa.int32()), ("header", pa.list_(pa.string())), ("cells", pa.list_(pa.string())),
-])
-_LIST_OUT = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("row_pos", T.IntegerType()),
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-])
-
-
 def _list_batches(batches):
     from ledgerframe.sources.html import parse_class_table
 
+    texts = pa.list_(pa.string())
     for batch in batches:
-        cols = {k: [] for k in _LIST_ARROW.names}
-        for pid, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
-            g = parse_class_table(html, LIST_TABLE_CLASS)
-            if g is None:
-                continue
-            header_rows, rows = g
-            if not rows:
-                continue
-            header = rows[0]
-            for pos, cells in enumerate(rows[max(header_rows, 1):], start=1):
-                cols["page_id"].append(pid)
-                cols["row_pos"].append(pos)
-                cols["header"].append(header)
-                cols["cells"].append(cells)
-        yield pa.RecordBatch.from_pydict(cols, schema=_LIST_ARROW)
+        page, position, header, cells = [], [], [], []
+        for nth, html in enumerate(batch.column("html").to_pylist()):
+            header_rows, rows = parse_class_table(html, LIST_TABLE_CLASS) or (0, [])
+            for pos, row in enumerate(rows[max(header_rows, 1):], start=1):
+                page.append(nth)
+                position.append(pos)
+                header.append(rows[0])
+                cells.append(row)
+        at = pa.array(page, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id").take(at), batch.column("fetched_at").take(at),
+             pa.array(position, pa.int32()), pa.array(header, texts), pa.array(cells, texts)],
+            ["page_id", "fetched_at", "row_pos", "header", "cells"],
+        )
+
+
+def _parsed_pages(listing_pages: DataFrame) -> DataFrame:
+    """The table rows of every page, written below the checkpoint folder so that each page is parsed once."""
+    spark = listing_pages.sparkSession
+    ship_package(spark)
+    schema = listing_pages.select("page_id", "fetched_at").schema
+    for name, kind in (("row_pos", T.IntegerType()), ("header", T.ArrayType(T.StringType())), ("cells", T.ArrayType(T.StringType()))):
+        schema = schema.add(name, kind)
+    target = scratch_path(spark, "listing-rows")
+    listing_pages.select("page_id", "fetched_at", "html").mapInArrow(_list_batches, schema).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def _pick(header_text: str):
@@ -180,29 +181,19 @@ def _pick(header_text: str):
 def security_list_from_pages(listing_pages: DataFrame) -> DataFrame:
     """Code, short name, lot size and category of every row of every stored listing page.
 
-    ``list_pos`` numbers rows by page ``fetched_at``, then ``page_id``, then
-    row position: per-page row counts are ranked over the pages (one row each)
-    and added to each row's position, so no window spans the rows themselves.
+    ``list_pos`` numbers rows by page ``fetched_at``, then ``page_id``, then row position.
     """
-    ship_package(listing_pages.sparkSession)
-    rows = listing_pages.select("page_id", "html").mapInArrow(_list_batches, _LIST_OUT)
-    picked = rows.select(
+    picked = _parsed_pages(listing_pages).select(
         "page_id",
+        "fetched_at",
         "row_pos",
         _pick(HEADER_CODE).alias("code"),
         _pick(HEADER_NAME).alias("name"),
         F.regexp_replace(_pick(HEADER_LOT), ",", "").try_cast("int").alias("lot_size"),
         _pick(HEADER_CATEGORY).alias("category"),
     )
-    counts = picked.groupBy("page_id").agg(F.count(F.lit(1)).alias("_n"))
-    pages = listing_pages.select("page_id", "fetched_at").join(counts, "page_id")
-    w = Window.orderBy("fetched_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pages.select("page_id", "fetched_at", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    out = picked.join(offsets, "page_id")
-    return out.select(
-        (F.col("_offset") + F.col("row_pos")).cast("long").alias("list_pos"),
-        "page_id", "code", "name", "lot_size", "category", "fetched_at",
-    )
+    numbered = number_rows(picked, "fetched_at", ties=("page_id", "row_pos"), name="list_pos")
+    return numbered.select("list_pos", "page_id", "code", "name", "lot_size", "category", "fetched_at")
 
 
 def _snapshot_members(exchange: DataFrame) -> DataFrame:
@@ -214,9 +205,12 @@ def _snapshot_members(exchange: DataFrame) -> DataFrame:
 
 
 def listing_changes(listing_pages: DataFrame) -> DataFrame:
-    """Codes added, removed or renamed between consecutive listing snapshots (one per fetch date)."""
+    """Codes added, removed or renamed between consecutive listing snapshots.
+
+    All pages fetched on one date are a snapshot, also when none of them lists anything.
+    """
     m = _snapshot_members(security_list_from_pages(listing_pages))
-    dates = m.select("snapshot_date").distinct()
+    dates = listing_pages.select(F.to_date("fetched_at").alias("snapshot_date")).dropna().distinct()
     w = Window.orderBy("snapshot_date")
     pairs = dates.withColumn("prev_date", F.lag("snapshot_date").over(w)).filter(F.col("prev_date").isNotNull())
     cur = m.join(pairs, "snapshot_date").select("snapshot_date", "code", F.col("name").alias("new_name"), F.lit(True).alias("_in_new"))
@@ -234,10 +228,9 @@ def listing_changes(listing_pages: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(listing_pages: DataFrame) -> DataFrame:
-    """Rows of the listing pages fetched on the latest calendar date."""
-    ex = security_list_from_pages(listing_pages).withColumn("snapshot_date", F.to_date("fetched_at"))
-    last = ex.agg(F.max("snapshot_date").alias("_d"))
-    return ex.join(F.broadcast(last), F.col("snapshot_date") == F.col("_d")).drop("_d")
+    """Rows of the listing pages fetched on the latest calendar date; older pages are not parsed."""
+    last = listing_pages.agg(F.max(F.to_date("fetched_at")).alias("_d"))
+    return security_list_from_pages(listing_pages.join(F.broadcast(last), F.to_date("fetched_at") == F.col("_d")).drop("_d"))
 
 
 def listing_reconcile(listings: DataFrame, listing_pages: DataFrame) -> DataFrame:

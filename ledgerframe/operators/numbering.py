@@ -4,22 +4,21 @@
 task. ``number_rows`` gives the same numbers with work spread over buckets of
 the ordering key:
 
-1. the key's minimum and maximum come from scalar subqueries (one partial
-   aggregation each, merged into one by the optimizer);
-2. ``width_bucket`` cuts that range into equal-width buckets, a monotone
-   function of the key, so bucket order agrees with key order;
+1. approximate quantiles of the key, one value per bucket, are fetched once;
+2. a row's bucket is the number of quantiles below its key, a monotone function
+   of the key, so bucket order agrees with key order;
 3. rows are numbered inside their bucket by a window partitioned on it;
 4. each bucket's offset is the running count of the buckets before it, from a
    table of one row per bucket (its size is bounded by the bucket count, so it
    is broadcast).
 
-A bucket holds the rows of a slice of the key range; keys spread over their
-range (list positions, timestamps) give buckets of similar size. Equal keys
-share a bucket, so one key value repeated in a large share of the rows stays
-in one task; the keys numbered here are positions or times, not categories.
+Buckets hold similar numbers of rows wherever the keys lie, so a few keys far
+from the others do not crowd the rest into one bucket. Equal keys share a
+bucket, so one key value repeated in a large share of the rows stays in one
+task; the keys numbered here are positions or times, not categories.
 
-Numbering per group (``by``) works the same way with a key range per group,
-taken from an aggregation joined back on the group.
+Numbering per group (``by``) works the same way with equal-width buckets of
+the group's key range, taken from an aggregation joined back on the group.
 """
 
 from __future__ import annotations
@@ -71,12 +70,12 @@ def number_rows(
         ranges = ranges.select(*[F.col(c).alias(f"_ng_{c}") for c in by], "_nlo", "_nhi")
         cond = _same(by, "_ng_")
         base = df.join(ranges, cond).drop(*[f"_ng_{c}" for c in by])
-        lo, hi = F.col("_nlo"), F.col("_nhi")
+        inside = F.coalesce(F.width_bucket(k, F.col("_nlo"), F.col("_nhi") + F.lit(1.0), F.lit(nb)), F.lit(0))
     else:
         base = df
-        lo = df.agg(F.min(k)).scalar()
-        hi = df.agg(F.max(k)).scalar()
-    inside = F.coalesce(F.width_bucket(k, lo, hi + F.lit(1.0), F.lit(nb)), F.lit(0))
+        # At most one value per bucket; fetched, so that every use of the buckets has the same cuts.
+        cuts = df.agg(F.percentile_approx(k, [i / nb for i in range(nb)], 10 * nb)).first()[0] or []
+        inside = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>"), lambda cut: cut < k))
     bucket = F.when(k.isNull(), F.lit(nb + 2)).otherwise(inside)
     tagged = base.withColumn("_nb", bucket.cast("long")).drop("_nlo", "_nhi")
     return _number_in_buckets(df, tagged, key, ties, name, by, bounded=not by)

@@ -111,9 +111,8 @@ def statement_report(rows: DataFrame, listings: DataFrame, sort: bool = True) ->
     The metric order and the calendar are computed over all facts before the
     annual-or-latest filter and the name join, as the published order depends on it.
     """
-    facts = clean_facts(rows, values=False)
-    calendar = calendar_of(facts.filter(F.col("statement") == INCOME).select("code", "period_end", "fy_end_month"))
-    flagged = report_rows(facts, calendar).filter((F.col("is_annual") == 1) | (F.col("is_latest") == 1))
+    facts = clean_facts(rows, values=False, repeats=True)
+    flagged = report_rows(facts, fiscal_calendar(rows)).filter((F.col("is_annual") == 1) | (F.col("is_latest") == 1))
     named = flagged.join(listed_names(listings), "code", "inner")
     # Values are parsed for the published rows only (a value is a function of its text).
     report = with_value(named, unit=None).select(*REPORT_COLUMNS).distinct()

@@ -21,7 +21,7 @@ from ledgerframe.operators import attempts as att
 from ledgerframe.operators import audit, facts, listing, report
 from ledgerframe.schema import CALENDAR_HEADERS, LIST_HEADERS, REPORT_HEADERS, STATEMENTS
 from ledgerframe.session import tune
-from ledgerframe.sources.files import append_lines, read_security_list, write_csv
+from ledgerframe.sources.files import append_lines, read_lines, read_security_list, write_csv
 
 REPORT_CSV = [("statement", "statement"), *REPORT_HEADERS]
 
@@ -61,10 +61,7 @@ def audit_store(spark: SparkSession, store: str, failure_log: str, out: str) ->
     """Write the incomplete securities (with types found and missing) and the retry list."""
     tune(spark)
     rows = _read_store(spark, store)
-    lines = spark.read.text(failure_log).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
-    )
-    result = audit.completeness_audit(rows, lines)
+    result = audit.completeness_audit(rows, read_lines(spark, failure_log))
     flat = result.select(
         "code",
         F.array_join("statements", ",").alias("statements"),

@@ -8,6 +8,9 @@ file, rows are ranked by the split they came from and their position in it.
 
 from __future__ import annotations
 
+import time
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,9 +120,29 @@ def write_csv(df: DataFrame, path: str, headers: list[tuple[str, str]] | None =
     out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
-def append_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Append text lines, one per row, to a text dataset."""
-    lines.select(F.col(column).cast("string").alias("value")).write.mode("append").text(path)
+def append_lines(lines: DataFrame, path: str, column: str = "line", batch: str = "") -> None:
+    """Append text lines, one per row and in the order of the rows, to a text dataset.
+
+    Each call adds a folder named for its time and ``batch``, from which ``read_lines`` has the order.
+    """
+    # Quoted twice, as Spark decodes folder names once when it reads them.
+    run = f"{time.time_ns():020d}-{quote(quote(batch, safe=''), safe='')}"
+    lines.select(F.col(column).cast("string").alias("value")).write.text(f"{path}/run={run}")
+
+
+def read_lines(spark: SparkSession, path: str, batch: str | None = None) -> DataFrame:
+    """(line_id, line) of a text file or dataset in the order of its appends; with ``batch`` only its lines."""
+    text = spark.read.text(path)
+    run = F.col("run").cast("string") if "run" in text.columns else F.lit("")
+    if batch is not None:
+        text = text.filter(F.substring(run, 22, 1 << 20) == quote(batch, safe=""))
+    scanned = text.select(
+        F.col("value").alias("line"),
+        F.concat_ws("/", run, F.col("_metadata.file_name")).alias("_f"),
+        F.col("_metadata.file_block_start").alias("_b"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    return number_scanned_rows(scanned, "_f", "_b", "_id", "line_id", per_file=False).select("line_id", "line")
 
 
 def append_store(facts: DataFrame, path: str, by: tuple[str, ...] = ("statement",)) -> None:

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 
-from ledgerframe.operators.listing import batch_schedule, listing_duplicates, next_batch
+from ledgerframe.operators.listing import (
+    batch_schedule,
+    derive_short_list,
+    listing_changes,
+    listing_duplicates,
+    listing_reconcile,
+    next_batch,
+    security_list_from_pages,
+)
 from tests.fixtures import listings
 
 
@@ -55,3 +64,44 @@ def test_listing_duplicates(spark):
     lst = listings(spark, ["700", "00700", " 700", "00001", None, None], ["甲", "乙", None, "丙", "丁", "戊"])
     got = [tuple(r) for r in listing_duplicates(lst).collect()]
     assert got == [("00700", [1, 2, 3], ["乙", "甲"], [" 700", "00700", "700"])]
+
+
+def _listing_page(rows):
+    cells = "".join(f"<tr><td>{code}</td><td>{name}</td><td>1,000</td><td>{kind}</td></tr>" for code, name, kind in rows)
+    head = "<tr><th>股份代號</th><th>股份簡稱</th><th>每手買賣單位</th><th>類別</th></tr>"
+    return f'<table class="table-stocklist">{head}{cells}</table>'
+
+
+def _listing_pages(spark):
+    """Made-up snapshots: two with a list, the second of two pages, and a last one without a table."""
+    day = [dt.datetime(2025, 1, d, 8) for d in (1, 2, 3)]
+    pages = [
+        (3, day[1], _listing_page([("00004", "丁", "基金")])),
+        (1, day[0], _listing_page([("00001", "甲", "股本"), ("00002", "乙", "股本")])),
+        (2, day[1], _listing_page([("00003", "丙", "股本"), ("00001", "甲二", "股本")])),
+        (4, day[2], "<p>closed</p>"),
+    ]
+    return spark.createDataFrame(pages, "page_id long, fetched_at timestamp, html string")
+
+
+def test_list_positions_follow_fetch_time_page_and_row(spark):
+    got = [(r.list_pos, r.page_id, r.code, r.lot_size) for r in security_list_from_pages(_listing_pages(spark)).orderBy("list_pos").collect()]
+    assert got == [(1, 1, "00001", 1000), (2, 1, "00002", 1000), (3, 2, "00003", 1000), (4, 2, "00001", 1000), (5, 3, "00004", 1000)]
+
+
+def test_changes_between_snapshots(spark):
+    got = {(r.snapshot_date.day, r.code): (r.change, r.old_name, r.new_name) for r in listing_changes(_listing_pages(spark)).collect()}
+    assert got == {
+        (2, "00001"): ("renamed", "甲", "甲二"), (2, "00002"): ("removed", "乙", None), (2, "00003"): ("added", None, "丙"),
+        (2, "00004"): ("added", None, "丁"), (3, "00001"): ("removed", "甲二", None), (3, "00003"): ("removed", "丙", None),
+        (3, "00004"): ("removed", "丁", None),
+    }
+
+
+def test_reconcile_and_short_list_use_the_latest_snapshot(spark):
+    pages, working = _listing_pages(spark), listings(spark, ["1", "00002", "00003"], ["甲", "乙", "丙"])
+    assert sorted((r.code, r.status) for r in listing_reconcile(working, pages).collect()) == [(c, "not_listed") for c in ("00001", "00002", "00003")]
+    listed = pages.where("page_id < 4")
+    assert sorted((r.code, r.status) for r in listing_reconcile(working, listed).collect()) == [("00001", "renamed"), ("00002", "not_listed")]
+    short = [tuple(r) for r in derive_short_list(listed, working.where("code = '1'")).orderBy("list_pos").collect()]
+    assert short == [(1, "00003", "丙", "股本", False), (2, "00001", "甲二", "股本", True)]
