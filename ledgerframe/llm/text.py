@@ -116,22 +116,22 @@ def shingle_sets(column: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarr
     return value[new], np.searchsorted(row[new], np.arange(len(column) + 1))
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a bounded amount of text."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with at most ``size`` bytes of text, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     ends, at = np.cumsum(sizes), 0
     while at < len(sizes):
-        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
         yield batch.slice(at, upto - at)
         at = upto
 
 
-def map_texts(df: DataFrame, column: str, each: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema) -> DataFrame:
+def map_texts(df: DataFrame, column: str, each: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema, size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``each`` to bounded batches of rows; what it returns has the Spark schema ``schema``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, size):
                 out = each(part)
                 if out is not None and out.num_rows:
                     yield out
