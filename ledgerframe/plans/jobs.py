@@ -114,9 +114,9 @@ def log_failures(spark: SparkSession, attempts: str, failure_log: str, n: int =
 
 
 def store_resume_point(spark: SparkSession, attempts: str, out: str, n: int = 5) -> None:
-    """Write each batch's checkpoint code and pending codes, for the next run to start after."""
+    """Write each batch's checkpoint code and pending codes to a new folder, for the next run to start after."""
     tune(spark)
-    att.resume_point(spark.read.parquet(attempts), n).write.mode("overwrite").parquet(out)
+    att.resume_point(spark.read.parquet(attempts), n).write.mode("errorifexists").parquet(out)
 
 
 def main(argv: list[str] | None = None) -> None:
