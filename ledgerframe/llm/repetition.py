@@ -3,7 +3,8 @@
 A document's suffixes are sorted by their words. Neighbours in that order share the longest
 common prefixes, so the common-prefix intervals of the array are the substrings that occur
 more than once. The spans of those with at least ``MIN_WORDS`` words are united; a document is
-rejected when they cover too much of it or when one of them is too long a share of it.
+rejected when they cover too much of it or when one of them is too long a share of it. Both limits
+lie well below what the plain rule on short windows allows, so that long passages weigh more.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from ledgerframe.llm.text import BYTE_VALUES, Hashes, Words, line_spans, map_tex
 
 WINDOW = 5  # words in a window of the plain repetition rule
 MIN_WORDS = 10  # shortest repeated substring that counts as repetition
-MAX_COVERED = 0.3  # share of a document's words that repeated substrings may cover
-MAX_LONGEST = 0.2  # share of a document's words that one repeated substring may span
+MAX_COVERED = 0.1  # share of a document's words that repeated substrings may cover; 99 % of clean texts stay below
+MAX_LONGEST = 0.05  # share of a document's words that one repeated substring may span; likewise
+NOTICE = 15  # words of a notice that clean short texts hold twice, such as a license line
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 MEASURES = (
@@ -122,7 +124,7 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     np.maximum.at(longest, owner[start], length[start])
 
     failed = (words.count < 10) | (100 * repeat_words > 20 * words.count)
-    kept = ~failed & (covered_words <= MAX_COVERED * words.count) & (longest <= MAX_LONGEST * words.count)
+    kept = ~failed & (covered_words <= np.maximum(MAX_COVERED * words.count, 2 * NOTICE)) & (longest <= np.maximum(MAX_LONGEST * words.count, NOTICE))
     return {
         "n_words": words.count, "word_chars": letters, "n_symbols": count(SYMBOLS[data], bounds), "n_dup_lines": dup_lines,
         "n_repeat_words": repeat_words, "n_covered_words": covered_words, "longest_repeat": longest, "base_failed": failed, "kept": kept,

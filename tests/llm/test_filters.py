@@ -46,6 +46,15 @@ def test_longest_repeat_is_found_with_its_span(spark):
     assert (found.longest_repeat, found.n_covered_words, found.kept) == (60, 120, False)
 
 
+def test_long_passages_weigh_more_than_short_windows(spark):
+    def twice(n: int, rest: int) -> str:
+        return " ".join([prose(8, rest), prose(7, n), prose(9, rest), prose(7, n)])
+
+    texts = [twice(70, 430), twice(13, 60), twice(20, 430)]  # a passage, a short notice and a passage of a small share
+    found = repetition.judge_repetition(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.n_covered_words, r.base_failed, r.kept) for r in sorted(found)] == [(140, False, False), (26, False, True), (40, False, True)]
+
+
 def test_kept_documents_keep_their_columns(docs):
     kept = repetition.drop_repetitive(docs)
     assert kept.schema == docs.schema
