@@ -70,6 +70,16 @@ def test_items_are_found_inside_long_documents(spark, docs):
     assert contamination.find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    texts = {i: prose(i, n) for i, n in enumerate([1, 2, 3, 4] + [5, 6, 7, 9, 12, 13] * 10)}
+    texts = {i: t.replace(" ", " q", 1) + "z" for i, t in texts.items()}  # words of no other text
+    rows = [(i, f"{prose(i + 100, 700)} {t.upper()}\n{prose(i + 200, 700)}") for i, t in texts.items()] + [(999, prose(999, 900)), (1000, None)]
+    items, docs = (spark.createDataFrame(x, s) for x, s in ((list(texts.items()), "item_id int, text string"), (rows, "doc_id long, text string")))
+    found = contamination.find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(i, i, 1.0) for i in texts]
+    assert {r.doc_id for r in contamination.drop_contaminated(docs, items).collect()} == {999, 1000}
+
+
 def test_toxic_words_are_learned_from_a_few_documents(spark):
     # Made-up texts; "vile" stands for an insult.
     rows = [(i, prose(i, 40) + (" Vile, " if i % 5 == 0 else " ") + prose(i + 999, 40)) for i in range(400)] + [(400, None), (401, "")]
