@@ -1,11 +1,11 @@
 """Links between texts with similar shingle sets, and the groups that links connect.
 
-Texts that agree in a band of MinHash values form a region. Comparing all members of a region
-with each other would grow with the square of its size, so each is compared with the region's
-pivots: the member that shares regions with the most others, and the one with the smallest id.
-Near copies link to the most central one if they link to any that they share no edit with, and
-copies that do share edits also meet in regions of their own. What agrees in too few MinHash
-values is dropped; every link that is returned was verified on the whole texts.
+Texts that agree in a band of MinHash values form a region. Each member is first compared with the
+region's pivots: the member that shares regions with the most others, and the one with the
+smallest id. That connects most near copies, however many there are, at a cost that grows with
+their number. Then all members of a region that are not connected yet are compared with each
+other, so every pair of a region is compared or connected. What agrees in too few MinHash values
+is dropped; every link was verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.text import mix, text_bytes
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]  # hashes of each text's shingles, bounds
+BLOCK = 500  # members of a region that one task compares with as many others
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,27 @@ def candidates(items: DataFrame, banding: Banding, scratch: str) -> DataFrame:
     held = held.join(central, "id")
     pivots = held.groupBy("band").agg(F.max(F.struct("company", "id")).alias("most"), F.min("id").alias("first"))
     pivots = pivots.select("band", F.explode(F.array_distinct(F.array("most.id", "first"))).alias("b"))
-    pairs = held.select("band", F.col("id").alias("a")).join(pivots, "band").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return agreeing(held.select("band", F.col("id").alias("a")).join(pivots, "band").where("a != b"), items, banding)
+
+
+def unconnected(items: DataFrame, banding: Banding, groups: DataFrame, scratch: str) -> DataFrame:
+    """Pairs (a, b) of a region's members that ``groups`` (id, component) leaves apart.
+
+    The members of a large region are dealt into blocks, and each two blocks meet under a key of their own.
+    """
+    held = items.sparkSession.read.parquet(f"{scratch}/regions").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    apart = held.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), (F.min("component") < F.max("component")).alias("apart"))
+    held = held.join(apart.where("apart"), "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    held.select("band", "id", "component", "blocks", "block").write.parquet(f"{scratch}/apart")
+    held = items.sparkSession.read.parquet(f"{scratch}/apart")
+    a = held.select("band", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
+    b = held.select("band", F.col("id").alias("b"), F.col("component").alias("b_component"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"), F.col("block").alias("high"))
+    return agreeing(a.join(b, ["band", "low", "high"]).where("a_component != b_component and (low < high or a < b)"), items, banding)
+
+
+def agreeing(pairs: DataFrame, items: DataFrame, banding: Banding) -> DataFrame:
+    """The distinct pairs (a, b), smaller id first, that agree in enough MinHash values."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(items.select(F.col("id").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
 
@@ -96,6 +117,20 @@ def verified(pairs: DataFrame, texts: DataFrame, shingles: Shingler, percent: in
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
 
+def connected(items: DataFrame, banding: Banding, texts: Callable[[DataFrame], DataFrame], shingles: Shingler, percent: int, scratch: str) -> DataFrame:
+    """(id, component) of the items that links connect; ``texts`` gives id and text of the items in pairs."""
+    spark = items.sparkSession
+    candidates(items, banding, scratch).write.parquet(f"{scratch}/pairs")
+    pairs = spark.read.parquet(f"{scratch}/pairs")
+    groups = components(verified(pairs, texts(pairs), shingles, percent), f"{scratch}/pivots")
+    unconnected(items, banding, groups, scratch).join(pairs, ["a", "b"], "left_anti").write.parquet(f"{scratch}/rest")
+    rest = spark.read.parquet(f"{scratch}/rest")
+    if not rest.head(1):
+        return groups
+    links = verified(rest, texts(rest), shingles, percent)
+    return components(links.unionAll(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))), f"{scratch}/all")
+
+
 def components(links: DataFrame, scratch: str) -> DataFrame:
     """(id, component): the smallest id that links connect each linked id with.
 

@@ -17,6 +17,13 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def swapped(text: str, places: int, seed: int) -> str:
+    pick, words = random.Random(seed), text.split(" ")
+    for i in pick.sample(range(len(words)), places):
+        words[i] = prose(pick.random(), 1)
+    return " ".join(words)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     base = prose(1, 200)
@@ -50,6 +57,18 @@ def test_document_groups_match_all_pairs(spark, docs):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_close_pairs_within_a_template_are_lines_that_repeat(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 50)
+    template = prose(21, 40)
+    family = [swapped(template, 4, i) for i in range(150)]
+    rows = dict(enumerate(family + [swapped(line, 2, 9000 + i) for i, line in enumerate(family)]))
+    sets = {k: {t[i : i + 8] for i in range(len(t) - 7)} for k, t in rows.items()}
+    expected = groups(sets, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
+    assert len(set(expected.values())) > 100
+    got = lines.cut_lines(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), scratch_path(spark, "test"))
+    assert {r.doc_id for r in got.where("text != ''").collect()} == set(expected.values())
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     got = similar.components(spark.createDataFrame(links, "a long, b long"), scratch_path(spark, "test"))
