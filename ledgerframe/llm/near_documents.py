@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.similar import Banding, candidates, components, verified
+from ledgerframe.llm.similar import Banding, connected
 from ledgerframe.llm.text import Hashes, map_texts, mix, shingle_sets
 
 PERCENT = 80  # intersection of two linked documents' shingles, of their union
@@ -44,14 +44,14 @@ def join_documents(docs: DataFrame, scratch: str, id_column: str = "doc_id", tex
     points.write.parquet(f"{scratch}/points")
     points = spark.read.parquet(f"{scratch}/points")
     items = sketches.join(points.select("id", *same), same).where("doc_id = id").select("id", "bands", "sketch").dropDuplicates(["id"])
-    candidates(items, BANDING, scratch).write.parquet(f"{scratch}/pairs")
-    pairs = spark.read.parquet(f"{scratch}/pairs")
-
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    wanted = F.broadcast(ids) if pairs.count() <= SENT_IDS else ids
-    texts = rows.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
-    links = verified(pairs, texts, shingle_sets, PERCENT)
-    joined = points.join(components(links, scratch), "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+
+    def texts(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        wanted = F.broadcast(ids) if pairs.count() <= SENT_IDS else ids
+        return rows.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
+
+    groups = connected(items, BANDING, texts, shingle_sets, PERCENT, scratch)
+    joined = points.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return sketches.join(joined, same, "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 

@@ -69,6 +69,16 @@ def test_close_pairs_within_a_template_are_lines_that_repeat(spark, monkeypatch)
     assert {r.doc_id for r in got.where("text != ''").collect()} == set(expected.values())
 
 
+def test_close_pairs_within_a_template_are_one_document(spark):
+    template = prose(21, 150)
+    family = [swapped(template, 3, i) for i in range(200)]
+    rows = dict(enumerate(family + [swapped(text, 3, 9000 + i) for i, text in enumerate(family)]))
+    sets = {k: {hash(tuple(t.split(" ")[i : i + 5])) for i in range(146)} for k, t in rows.items()}
+    expected = groups(sets, lambda a, b: 9 * len(a & b) >= 4 * len(a) + 4 * len(b))  # 80 percent of the union
+    got = near_documents.join_documents(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), scratch_path(spark, "test"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == expected
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     got = similar.components(spark.createDataFrame(links, "a long, b long"), scratch_path(spark, "test"))
