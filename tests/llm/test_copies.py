@@ -57,6 +57,13 @@ def test_document_groups_match_all_pairs(spark, docs):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_short_lines_with_content_stay_once(spark):
+    notices = "All rights reserved.\n版权所有，翻印必究。"
+    docs = spark.createDataFrame([(1, f"{notices}\nLes.\n---"), (2, f"Les.\n{notices}\nAll rights preserved.\n---")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.cut_lines(docs, scratch_path(spark, "test")).collect()}
+    assert got == {1: f"{notices}\nLes.\n---", 2: "Les.\nAll rights preserved.\n---"}
+
+
 def test_close_pairs_within_a_template_are_lines_that_repeat(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK", 50)
     template = prose(21, 40)
