@@ -12,12 +12,12 @@ from ledgerframe.functions.periods import (
     annual_flag,
     latest_flag,
 )
-from ledgerframe.functions.values import extract_unit, parse_number, scale_by_unit, parse_value, is_plain_decimal, with_value
+from ledgerframe.functions.values import extract_unit, parse_number, scale_by_unit, parse_value, is_plain_decimal, values_differ, with_value
 from ledgerframe.functions.text import split_metric_group, split_metric_name, failure_code, failure_reason, has_colon
 
 __all__ = [
     "normalize_code", "statement_of", "trim_ws", "known_statement",
     "parse_period_end", "period_month", "fiscal_year_end_month", "annual_flag", "latest_flag",
-    "extract_unit", "parse_number", "scale_by_unit", "parse_value", "is_plain_decimal", "with_value",
+    "extract_unit", "parse_number", "scale_by_unit", "parse_value", "is_plain_decimal", "values_differ", "with_value",
     "split_metric_group", "split_metric_name", "failure_code", "failure_reason", "has_colon",
 ]

@@ -77,3 +77,10 @@ def with_value(df, source: str = "value_raw", value: str = "value", unit: str |
     if unit is not None:
         out = out.withColumn(unit, F.col("_lf_unit"))
     return out.drop("_lf_text", "_lf_unit", "_lf_num", "_lf_scaled")
+
+
+def values_differ(a: Column | str, b: Column | str) -> Column:
+    """True when exactly one value is null or their relative difference exceeds 1e-9; never null."""
+    a, b = _col(a), _col(b)
+    apart = F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+    return (a.isNull() != b.isNull()) | F.coalesce(apart, F.lit(False))
