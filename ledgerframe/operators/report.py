@@ -98,7 +98,7 @@ def report_rows(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 def sort_report(report: DataFrame) -> DataFrame:
     """Report order: statement, code ascending, period descending, display order ascending, nulls last."""
     return report.orderBy(
-        F.col("statement").asc_nulls_last(),
+        F.col("statement"),
         F.col("code").asc_nulls_last(),
         F.col("period_end").desc_nulls_last(),
         F.col("order_index").asc_nulls_last(),

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import attempts as att
-from ledgerframe.operators import audit, facts, listing, report
-from ledgerframe.schema import CALENDAR_HEADERS, LIST_HEADERS, REPORT_HEADERS, STATEMENTS
+from ledgerframe.operators import audit, facts, listing, pages
+from ledgerframe.plans import publishing
+from ledgerframe.schema import LIST_HEADERS
 from ledgerframe.session import tune
-from ledgerframe.sources.files import append_lines, read_lines, read_security_list, write_csv
-
-REPORT_CSV = [("statement", "statement"), *REPORT_HEADERS]
+from ledgerframe.sources.csv_text import scan_statement_csv, whole_files
+from ledgerframe.sources.files import append_lines, append_store, read_lines, read_security_list, write_csv
 
 
 def _read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -36,25 +36,29 @@ def _read_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, store: str, listings: str, out: str) -> None:
-    """Write one sorted report per statement type under ``out/report`` and the calendar under ``out/calendar``.
+    """Write a new edition of the sorted statement reports and the calendar below ``out``."""
+    tune(spark)
+    publishing.publish(_read_store(spark, store), _read_list(spark, listings), out)
+
 
-    The report is range-partitioned by its sort order before writing, so each
-    statement's folder holds part files that are sorted and ordered by name.
-    """
+def pages_to_reports(spark: SparkSession, captures: str, listing_pages: str, work: str) -> None:
+    """Go from stored pages to published reports below ``work``; run again after a stop, it goes on where it was."""
     tune(spark)
-    rows, lst = _read_store(spark, store), _read_list(spark, listings)
-    published = report.statement_report(rows, lst)
-    out_cols = [F.col(c).alias(h) for c, h in REPORT_CSV]
-    (
-        published.select(*out_cols)
-        .write.mode("errorifexists")
-        .partitionBy("statement")
-        .option("header", True)
-        .option("escape", '"')
-        .csv(f"{out}/report")
-    )
-    cal = report.fiscal_calendar(rows).orderBy("code", "fy_end_month")
-    write_csv(cal, f"{out}/calendar", CALENDAR_HEADERS)
+    publishing.reports_from_pages(spark.read.parquet(captures), spark.read.parquet(listing_pages), work)
+
+
+def extract_pages(spark: SparkSession, captures: str, store: str, failure_log: str) -> None:
+    """Append the facts of stored pages to the store, and lines for fund and missing pages to the failure log."""
+    tune(spark)
+    pages_read = spark.read.parquet(captures)
+    append_store(pages.pages_to_facts(pages_read), store)
+    append_lines(pages.failure_lines(pages_read), failure_log)
+
+
+def import_csv(spark: SparkSession, folder: str, out: str) -> None:
+    """Read a folder of fact CSV files, whatever their column order, into a new store by statement type."""
+    tune(spark)
+    scan_statement_csv(whole_files(spark, folder)).write.partitionBy("statement").parquet(out)
 
 
 def audit_store(spark: SparkSession, store: str, failure_log: str, out: str) -> None:
@@ -124,6 +128,9 @@ def main(argv: list[str] | None = None) -> None:
     sub = p.add_subparsers(dest="job", required=True)
     for name, args in {
         "publish-reports": ["store", "listings", "out"],
+        "pages-to-reports": ["captures", "listing_pages", "work"],
+        "extract-pages": ["captures", "store", "failure_log"],
+        "import-csv": ["folder", "out"],
         "audit-store": ["store", "failure_log", "out"],
         "compact-store": ["store", "out"],
         "quarantine-values": ["store", "out"],
@@ -139,6 +146,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"ledgerframe-{ns.job}").getOrCreate()
     job = {
         "publish-reports": lambda: publish_reports(spark, ns.store, ns.listings, ns.out),
+        "pages-to-reports": lambda: pages_to_reports(spark, ns.captures, ns.listing_pages, ns.work),
+        "extract-pages": lambda: extract_pages(spark, ns.captures, ns.store, ns.failure_log),
+        "import-csv": lambda: import_csv(spark, ns.folder, ns.out),
         "audit-store": lambda: audit_store(spark, ns.store, ns.failure_log, ns.out),
         "compact-store": lambda: compact_store(spark, ns.store, ns.out),
         "quarantine-values": lambda: quarantine_values(spark, ns.store, ns.out),

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import attempts as att
-from ledgerframe.operators import audit, facts, history, listing, pages, report
-from ledgerframe.session import tune
+from ledgerframe.operators import audit, changes, facts, history, interims, listing, pages, report
+from ledgerframe.plans import publishing
+from ledgerframe.session import scratch_path, tune
+from ledgerframe.sources import csv_text
 from ledgerframe.sources.tables import read_table
 
 
@@ -176,6 +178,37 @@ def approx_top_codes(spark, folder):
     return history.approx_top_codes(_t(spark, folder, "statement_rows"))
 
 
+def report_changes(spark, folder, since="2026-03-01"):
+    return changes.report_changes(_t(spark, folder, "statement_rows"), _t(spark, folder, "listings"), since)
+
+
+def fact_versions(spark, folder):
+    return changes.fact_versions(_t(spark, folder, "statement_rows"))
+
+
+def trailing_twelve_months(spark, folder):
+    return interims.trailing_twelve_months(_t(spark, folder, "statement_rows"))
+
+
+def interim_figures(spark, folder):
+    return interims.interim_figures(_t(spark, folder, "statement_rows"))
+
+
+def scan_statement_csv(spark, folder):
+    return csv_text.scan_statement_csv(_t(spark, folder, "statement_csv"))
+
+
+def scan_securities(spark, folder):
+    return csv_text.scan_securities(_t(spark, folder, "security_list_csv"))
+
+
+def publish_reports(spark, folder):
+    """The reports and the calendar as a reader finds them once they are published."""
+    out = scratch_path(spark, "published")
+    publishing.publish(_t(spark, folder, "statement_rows"), _t(spark, folder, "listings"), out)
+    return publishing.read_published(spark, out)
+
+
 # Audit and failure log ----------------------------------------------------------------
 
 def statement_coverage(spark, folder):
@@ -328,3 +361,8 @@ def page_store_diff(spark, folder):
 
 def append_facts(spark, folder):
     return pages.append_facts(_t(spark, folder, "statement_rows"), _t(spark, folder, "captures"))
+
+
+def reports_from_pages(spark, folder):
+    work = scratch_path(spark, "reports-from-pages")
+    return publishing.reports_from_pages(_t(spark, folder, "captures"), _t(spark, folder, "listing_pages"), work)

@@ -73,12 +73,12 @@ def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    numbered = number_scanned_rows(out, "batch_id", "_block", "_id", "seq", per_file=True)
+    numbered = number_scanned_rows(out, "batch_id", "_block", "_id", "seq", within=("batch_id",))
     return numbered.select(*SCAN_COLUMNS)
 
 
-def number_scanned_rows(df: DataFrame, file_col: str, block_col: str, id_col: str, name: str, per_file: bool) -> DataFrame:
-    """Number scanned rows 1.. in file order, per file or across files in name order.
+def number_scanned_rows(df: DataFrame, file_col: str, block_col: str, id_col: str, name: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Number scanned rows 1.. in file order, across files in name order, starting anew for each value of ``within``.
 
     One task reads a file split and emits its rows in file order, with
     consecutive ``monotonically_increasing_id`` values (``id_col``). A table of
@@ -88,18 +88,12 @@ def number_scanned_rows(df: DataFrame, file_col: str, block_col: str, id_col: st
     id. No window spans the rows, so a large file is numbered by all the tasks
     reading its splits.
     """
-    splits = df.groupBy(file_col, block_col).agg(
-        F.count(F.lit(1)).alias("_sn"), F.min(id_col).alias("_sfirst")
-    )
-    order = Window.partitionBy(file_col) if per_file else Window.partitionBy()
-    before = order.orderBy(file_col, block_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        F.col(file_col).alias("_sf"), F.col(block_col).alias("_sb"), "_sfirst",
-        F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_soff"),
-    )
-    joined = df.join(offsets, (F.col(file_col) == F.col("_sf")) & (F.col(block_col) == F.col("_sb")))
+    keys = list(dict.fromkeys([*within, file_col, block_col]))
+    splits = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sn"), F.min(id_col).alias("_sfirst"))
+    before = Window.partitionBy(*within).orderBy(file_col, block_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(*keys, "_sfirst", F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_soff"))
     number = F.col("_soff") + (F.col(id_col) - F.col("_sfirst")) + 1
-    return joined.withColumn(name, number.cast("long")).drop("_sf", "_sb", "_sfirst", "_soff")
+    return df.join(offsets, keys).withColumn(name, number.cast("long")).drop("_sfirst", "_soff")
 
 
 def read_security_list(spark: SparkSession, path: str) -> DataFrame:
@@ -110,14 +104,38 @@ def read_security_list(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("_f"), F.col("_metadata.file_block_start").alias("_b"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    numbered = number_scanned_rows(df, "_f", "_b", "_id", "list_pos", per_file=False)
+    numbered = number_scanned_rows(df, "_f", "_b", "_id", "list_pos")
     return numbered.select("list_pos", "code", "name")
 
 
-def write_csv(df: DataFrame, path: str, headers: list[tuple[str, str]] | None = None, mode: str = "errorifexists") -> None:
-    """Write a table as CSV with a header row and no index column; by default never over an existing path."""
-    out = df.select(*[F.col(c).alias(h) for c, h in headers]) if headers else df
-    out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+# A null is an empty field and an empty text a quoted one; spaces and line breaks are kept.
+EXACT_CSV = {
+    "header": "true", "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv(df: DataFrame, path: str, headers: list[tuple[str, str]] | None = None, by: tuple[str, ...] = ()) -> None:
+    """Write a table as CSV with a header row and no index column, never over an existing path.
+
+    ``by`` names columns that become folders. Rows keep their order from file to file.
+    """
+    out = df.select(*by, *[F.col(c).alias(h) for c, h in headers]) if headers else df
+    out.write.options(**EXACT_CSV).option("maxRecordsPerFile", 1_000_000).partitionBy(*by).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, headers: list[tuple[str, str]], types: dict[str, str], by: tuple[str, ...] = ()) -> DataFrame:
+    """What ``write_csv`` wrote, value for value, with each row's position as ``line_no``.
+
+    Positions start anew in each folder of ``by``. Columns are text unless ``types`` says otherwise.
+    """
+    schema = ", ".join([*[f"`{h}` {types.get(c, 'string')}" for c, h in headers], *[f"`{c}` string" for c in by]])
+    # An unquoted empty field reads as the null value, here a character that no field holds alone.
+    scan = spark.read.options(**EXACT_CSV).option("multiLine", True).option("nullValue", "\0").option("enforceSchema", False)
+    rows = scan.schema(schema).csv(path).select(
+        *by, *[F.col(h).alias(c) for c, h in headers],
+        F.col("_metadata.file_name").alias("_f"), F.col("_metadata.file_block_start").alias("_b"), F.monotonically_increasing_id().alias("_id"),
+    )
+    return number_scanned_rows(rows, "_f", "_b", "_id", "line_no", within=by).select(*by, "line_no", *[c for c, _ in headers])
 
 
 def append_lines(lines: DataFrame, path: str, column: str = "line", batch: str = "") -> None:
@@ -142,7 +160,7 @@ def read_lines(spark: SparkSession, path: str, batch: str | None = None) -> Data
         F.col("_metadata.file_block_start").alias("_b"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    return number_scanned_rows(scanned, "_f", "_b", "_id", "line_id", per_file=False).select("line_id", "line")
+    return number_scanned_rows(scanned, "_f", "_b", "_id", "line_id").select("line_id", "line")
 
 
 def append_store(facts: DataFrame, path: str, by: tuple[str, ...] = ("statement",)) -> None:

@@ -6,8 +6,9 @@ and listing jobs need: the first matching table per key, as rows of cell
 texts, and the page's currency text. Cell rules:
 
 * elements styled ``display:none`` are removed with their content;
-* a cell spanning k columns or rows is repeated k times; short rows are
-  padded with nulls to the widest row of the table;
+* a cell spanning k columns or rows is repeated k times (a span of over a
+  million columns counts as one); short rows are padded with nulls to the
+  widest row of the table;
 * text is trimmed and white-space runs become one space (a no-break space
   counts as white space); entities are decoded;
 * in ``statement`` mode, empty cells and ``N/A`` are null and cells made only
@@ -29,7 +30,7 @@ _NUMERIC_ONLY = re.compile(r"[0-9,+\-.]*[0-9][0-9,+\-.]*")
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-# A wider cell is an error in the page; rows end with their table, so they need no limit.
+# A cell cannot span more columns than this; what claims to is a mistake in the page.
 _MAX_COLSPAN = 1_000_000
 
 
@@ -234,7 +235,7 @@ class _PageParser(HTMLParser):
         return None
 
 
-def _grid(table: _Table, statement_mode: bool) -> tuple[int, list[list[str | None]]] | None:
+def _grid(table: _Table, statement_mode: bool, with_foot: bool = True) -> tuple[int, list[list[str | None]]] | None:
     """Head rows count and padded rows of cell texts; None when the table has no body rows."""
     rows = table.rows
     has_thead = any(sec == "thead" for sec, _ in rows)
@@ -249,9 +250,9 @@ def _grid(table: _Table, statement_mode: bool) -> tuple[int, list[list[str | Non
             n_lead += 1
         head = [r for _, r in rows[:n_lead]]
         body = [r for sec, r in rows[n_lead:] if sec != "tfoot"]
-    foot = [r for sec, r in rows if sec == "tfoot"]
+    foot = [r for sec, r in rows if sec == "tfoot" and with_foot]
     head = [r for r in head if any(_WS.sub("", "".join(c.parts)) for c in r)]
-    if not body and not foot:
+    if not body:
         return None
     ordered = head + body + foot
     out: list[list[str | None]] = []
@@ -273,9 +274,7 @@ def _grid(table: _Table, statement_mode: bool) -> tuple[int, list[list[str | Non
         for cell in r:
             fill_pending()
             text = clean_cell("".join(cell.parts), statement_mode)
-            if cell.colspan > _MAX_COLSPAN:
-                raise ValueError(f"a cell spans {cell.colspan} columns")
-            for _ in range(cell.colspan):
+            for _ in range(cell.colspan if cell.colspan <= _MAX_COLSPAN else 1):
                 line.append(text)
                 if cell.rowspan > 1:
                     pending[col] = [text, cell.rowspan - 1]
@@ -333,7 +332,7 @@ def parse_marked_text(html: str, marker: str) -> str | None:
 
 
 def parse_class_table(html: str, table_class: str):
-    """``(header_rows, rows)`` of the first ``table.<table_class>`` of a page, or None."""
+    """``(header_rows, rows)`` of the first ``table.<table_class>`` of a page without its foot, or None."""
 
     def table_key(table_classes, div_classes):
         return "t" if table_class in table_classes else None
@@ -342,4 +341,4 @@ def parse_class_table(html: str, table_class: str):
     p.feed(html or "")
     p.close()
     t = p.tables.get("t")
-    return None if t is None else _grid(t, statement_mode=False)
+    return None if t is None else _grid(t, statement_mode=False, with_foot=False)

@@ -12,20 +12,6 @@ from tests.fixtures import attempts, listings, statement_rows
 from tests.report_rows import report_inputs
 
 
-def test_publish_reports_writes_sorted_reports_and_calendar(spark, tmp_path):
-    rows, lst = report_inputs(spark)
-    store, listings, out = str(tmp_path / "store"), str(tmp_path / "list"), str(tmp_path / "out")
-    rows.write.parquet(store)
-    lst.write.parquet(listings)
-    jobs.publish_reports(spark, store, listings, out)
-    lrb = spark.read.option("header", True).csv(f"{out}/report/statement=lrb")
-    assert lrb.count() == 5
-    cal = spark.read.option("header", True).csv(f"{out}/calendar")
-    assert sorted(r["股票代码"] for r in cal.collect()) == ["00001", "00002", "00002", "00009"]
-    with pytest.raises(Exception):
-        jobs.publish_reports(spark, store, listings, out)
-
-
 def test_compact_store_keeps_one_file_per_input_file(spark, tmp_path):
     rows, _ = report_inputs(spark)
     store, out = str(tmp_path / "store"), str(tmp_path / "compact")
