@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions import normalize_code, trim_ws
+from ledgerframe.operators.facts import typed_rows
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.session import scratch_path, ship_package
 
@@ -280,3 +281,29 @@ def derive_short_list(listing_pages: DataFrame, listings: DataFrame, categories:
         "list_pos", "code", "name", "category",
         F.coalesce(F.col("in_working_list"), F.lit(False)).alias("in_working_list"),
     )
+
+
+def names_over_time(rows: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Each fact with the name its security had on the exchange listing when the fact landed.
+
+    A fact belongs to the last snapshot dated on or before its landing, so later
+    snapshots never rename it. Facts before the first snapshot, and those of
+    codes their snapshot does not list, are left out. The snapshot is looked up
+    once per landing date, of which there are few, not per fact.
+    """
+    listed = security_list_from_pages(listing_pages).select(
+        F.to_date("fetched_at").alias("snapshot_date"), normalize_code("code").alias("code"), "list_pos", "name"
+    )
+    names = listed.filter("code is not null").groupBy("snapshot_date", "code").agg(F.min(F.struct("list_pos", "name")).alias("_first"))
+    names = names.select("snapshot_date", "code", "_first.name")
+    facts = typed_rows(rows, drop_null_codes=True).withColumn("_day", F.to_date("landed_at"))
+    days = facts.select("_day", F.lit(None).cast("date").alias("snapshot_date")).distinct().unionByName(
+        listed.select(F.col("snapshot_date").alias("_day"), "snapshot_date").distinct()
+    )
+    # One row per date; of a date's two rows the snapshot counts for both.
+    days = days.groupBy("_day").agg(F.max("snapshot_date").alias("_own"))
+    days = days.select("_day", F.last("_own", ignorenulls=True).over(Window.orderBy("_day")).alias("snapshot_date"))
+    named = facts.join(days, "_day").join(names, ["snapshot_date", "code"]).dropDuplicates(["file_name", "line_no"])
+    return named.select(
+        "file_name", "line_no", "landed_at", "snapshot_date", "code", "name", "period_raw", "metric_group", "metric_name", "value_raw", "currency"
+    )

@@ -321,6 +321,10 @@ def derive_short_list(spark, folder):
     return listing.derive_short_list(_t(spark, folder, "listing_pages"), _t(spark, folder, "listings"))
 
 
+def names_over_time(spark, folder):
+    return listing.names_over_time(_t(spark, folder, "statement_rows"), _t(spark, folder, "listing_pages"))
+
+
 # Stored pages -------------------------------------------------------------------------
 
 def classify_pages(spark, folder):

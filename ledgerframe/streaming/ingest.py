@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from ledgerframe.functions import normalize_code
 from ledgerframe.operators.facts import known_file, with_statement
 from ledgerframe.schema import STATEMENT_ROWS
-from ledgerframe.sources.files import append_store
-from ledgerframe.streaming.common import file_stream, path_exists, run_to_end
+from ledgerframe.streaming.common import file_stream, run_to_end
+from ledgerframe.streaming.ledger import deliver_new, ledger_of, load_name, write_load
 
 STORE_COLUMNS = [
     "statement", "file_name", "line_no", "landed_at", "period_raw", "fy_end_raw", "value_raw",
@@ -18,31 +18,11 @@ STORE_COLUMNS = [
 ]
 
 
-# The store is partitioned by statement type, then by file, so a micro-batch
-# reads back only the partitions of the files it delivers.
-STORE_PARTITIONS = ("statement", "file_name")
-
-
-def _store_batch(store: str):
+def _store_batch(store: str, checkpoint: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = with_statement(batch.filter(known_file())).withColumn("code", normalize_code("code"))
-        rows = rows.dropDuplicates(["file_name", "line_no"]).select(*STORE_COLUMNS)
-        # Read twice (file names, then the write): kept on the executors between
-        # the two, recomputed from the delivered files if an executor is lost.
-        rows = rows.persist()
-        try:
-            # The names of the files in one micro-batch: bounded by the files taken per trigger.
-            names = [r["file_name"] for r in rows.select("file_name").distinct().collect()]
-            if not names:
-                return
-            new = rows
-            if path_exists(spark, store):
-                held = read_store(spark, store).filter(F.col("file_name").isin(names)).select("file_name", "line_no")
-                new = rows.join(held, ["file_name", "line_no"], "left_anti")
-            append_store(new, store, STORE_PARTITIONS)
-        finally:
-            rows.unpersist()
+        load = load_name(batch.sparkSession, checkpoint, epoch_id)
+        rows = with_statement(batch.filter(known_file())).withColumn("code", normalize_code("code")).select(*STORE_COLUMNS)
+        deliver_new(rows, F.col("file_name"), "line_no", ledger_of(store), load, lambda new: write_load(new, store, load))
 
     return write
 
@@ -54,16 +34,16 @@ def ingest_fact_files(
     checkpoint: str,
     max_files_per_trigger: int = 16,
 ) -> None:
-    """Load the fact rows landing in ``source`` into the store at ``store``, partitioned by statement and file.
+    """Load the fact rows landing in ``source`` into the store at ``store``, partitioned by statement type and load.
 
     Deliveries are Parquet files with the stored fact-row columns. Rows of
     unknown statement type are left out and codes normalized. A row whose
-    (file, line) the store already holds is skipped, so a file delivered
-    twice, a replayed micro-batch and a rerun with nothing new add nothing.
+    (file, line) was delivered before is skipped, so a file delivered twice,
+    a replayed micro-batch and a rerun with nothing new add nothing.
     """
     stream = file_stream(spark, source, STATEMENT_ROWS, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(_store_batch(store))
+        stream.writeStream.foreachBatch(_store_batch(store, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

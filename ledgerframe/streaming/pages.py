@@ -7,34 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.pages import PAGE_FACT_COLUMNS, pages_to_facts
 from ledgerframe.schema import CAPTURES
-from ledgerframe.sources.files import append_store
-from ledgerframe.streaming.common import file_stream, path_exists, run_to_end
+from ledgerframe.streaming.common import file_stream, run_to_end
+from ledgerframe.streaming.ledger import deliver_new, ledger_of, load_name, write_load
 
 
-def _facts_batch(store: str):
+PAGES_IN_BLOCK = 4096  # capture ids that the ledger notes together
+
+
+def _facts_batch(store: str, checkpoint: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        captures = batch.dropDuplicates(["capture_id"])
-        bounds = captures.agg(F.min("capture_id").alias("lo"), F.max("capture_id").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        if path_exists(spark, store):
-            # Only the id range of this batch is read back; Parquet statistics skip the rest.
-            done = (
-                spark.read.parquet(store)
-                .filter(F.col("capture_id").between(bounds["lo"], bounds["hi"]))
-                .select("capture_id")
-                .distinct()
-            )
-            captures = captures.join(done, "capture_id", "left_anti")
-        # Kept between the emptiness test and the write, so each page is parsed once
-        # (a lost executor's share is parsed again from the delivered files).
-        facts = pages_to_facts(captures).select(*PAGE_FACT_COLUMNS).persist()
-        try:
-            if not facts.isEmpty():
-                append_store(facts, store)
-        finally:
-            facts.unpersist()
+        load = load_name(batch.sparkSession, checkpoint, epoch_id)
+        block = F.floor(F.col("capture_id") / PAGES_IN_BLOCK).cast("string")
+        deliver_new(batch, block, "capture_id", ledger_of(store), load, lambda new: write_load(pages_to_facts(new), store, load))
 
     return write
 
@@ -44,12 +28,12 @@ def extract_page_stream(
 ) -> None:
     """Turn captures landing in ``source`` into facts appended to ``store`` by statement type.
 
-    Captures whose facts the store already holds are skipped, so replays and
+    Captures delivered before are skipped, so replays and
     redeliveries add nothing; late captures are processed like any other.
     """
     stream = file_stream(spark, source, CAPTURES, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(_facts_batch(store))
+        stream.writeStream.foreachBatch(_facts_batch(store, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

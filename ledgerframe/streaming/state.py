@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions import failure_code, failure_reason, has_colon, normalize_code
 from ledgerframe.operators.facts import known_file, with_statement
-from ledgerframe.schema import ATTEMPTS, FAILURE_LINES, STATEMENT_ROWS
+from ledgerframe.schema import ATTEMPTS, ERROR, EXCEEDED, FAILURE_LINES, STATEMENT_ROWS
 from ledgerframe.streaming.common import file_stream, read_upserts, run_to_end, write_epoch
 
 COVERAGE = T.StructType([
@@ -34,6 +34,14 @@ ATTEMPT_WINDOWS = T.StructType([
     T.StructField("n_attempts", T.LongType()),
 ])
 
+OUTCOMES = T.StructType([
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("decided_at", T.IntegerType()),
+    T.StructField("settled_at", T.TimestampNTZType()),
+])
+
 
 def _upsert(target: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -106,3 +114,31 @@ def attempt_monitor_stream(spark: SparkSession, source: str, target: str, checkp
 
 def read_attempt_windows(spark: SparkSession, target: str) -> DataFrame:
     return read_upserts(spark, target, ["window_start", "outcome"], ATTEMPT_WINDOWS)
+
+
+def attempt_outcome_stream(
+    spark: SparkSession, source: str, target: str, checkpoint: str, n: int = 5, max_files_per_trigger: int = 16
+) -> None:
+    """The outcome of each code of a collection batch, upserted as soon as its attempts decide it.
+
+    The first ``n`` attempts with an outcome count: the first that is no error
+    decides, else the last of ``n`` errors. The state of a code is the set of its
+    attempts in the batch, so copies and replays change nothing, and an attempt
+    that arrives late corrects an outcome already given.
+    """
+    attempts = file_stream(spark, source, ATTEMPTS, max_files_per_trigger).filter("outcome is not null")
+    tried = attempts.groupBy("batch_id", "code").agg(
+        F.collect_set(F.struct("attempt_no", "attempt_id", "outcome", "started_at")).alias("tried")
+    )
+    counted = tried.withColumn("tried", F.slice(F.array_sort("tried"), 1, n))
+    success = F.get(F.filter("tried", lambda a: a["outcome"] != ERROR), F.lit(0))
+    decided = counted.withColumn("by", F.coalesce(success, F.get("tried", F.lit(n - 1)))).filter("by is not null")
+    outcome = F.when(F.col("by.outcome") == ERROR, F.lit(EXCEEDED)).otherwise(F.col("by.outcome"))
+    agg = decided.select(
+        "batch_id", "code", outcome.alias("outcome"), F.col("by.attempt_no").alias("decided_at"), F.col("by.started_at").alias("settled_at")
+    )
+    _start(agg, target, checkpoint)
+
+
+def read_attempt_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    return read_upserts(spark, target, ["batch_id", "code"], OUTCOMES)

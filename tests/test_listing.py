@@ -13,10 +13,12 @@ from ledgerframe.operators.listing import (
     listing_changes,
     listing_duplicates,
     listing_reconcile,
+    names_over_time,
     next_batch,
     security_list_from_pages,
 )
-from tests.fixtures import listings
+from ledgerframe.schema import LISTING_PAGES
+from tests.fixtures import listings, statement_rows
 
 
 def test_next_batch(spark):
@@ -105,3 +107,20 @@ def test_reconcile_and_short_list_use_the_latest_snapshot(spark):
     assert sorted((r.code, r.status) for r in listing_reconcile(working, listed).collect()) == [("00001", "renamed"), ("00002", "not_listed")]
     short = [tuple(r) for r in derive_short_list(listed, working.where("code = '1'")).orderBy("list_pos").collect()]
     assert short == [(1, "00003", "丙", "股本", False), (2, "00001", "甲二", "股本", True)]
+
+
+def test_facts_keep_the_name_of_their_time(spark):
+    """Two made-up snapshots; the second renames one security and drops the other."""
+    row = "<tr><td>{}</td><td>{}</td></tr>"
+    page = '<table class="table-stocklist"><tr><th>股份代號</th><th>股份簡稱</th></tr>{}</table>'
+    at = [dt.datetime(2026, 1, d, 12) for d in (2, 5)]
+    snapshots = [page.format(row.format("7", "old") + row.format("00007", "again") + row.format("8", "")), page.format(row.format("00007", "new"))]
+    pages = spark.createDataFrame([(i, t, 1, h) for i, (t, h) in enumerate(zip(at, snapshots))], LISTING_PAGES)
+    days = [("lrb_1", dt.datetime(2026, 1, 1)), ("lrb_2", dt.datetime(2026, 1, 2, 1)), ("lrb_4", dt.datetime(2026, 1, 4)), ("lrb_9", dt.datetime(2026, 1, 9)), ("x_9", dt.datetime(2026, 1, 9))]
+    rows = statement_rows(spark, [(f, i, c, "25-12-31", "12-31", "g", "m", "1", None, t) for f, t in days for i, c in enumerate(["7", "8", None, "9"])])
+    got = names_over_time(rows.union(rows), pages)
+    first, second = (t.date() for t in at)
+    assert sorted(((r.file_name, r.code, r.snapshot_date, r.name) for r in got.collect()), key=str) == [
+        ("lrb_2", "00007", first, "old"), ("lrb_2", "00008", first, None), ("lrb_4", "00007", first, "old"), ("lrb_4", "00008", first, None),
+        ("lrb_9", "00007", second, "new"),
+    ]

@@ -9,7 +9,11 @@ from ledgerframe.operators.pages import (
     extract_currency,
     extract_statement_tables,
     missing_tables,
+    page_grid,
+    page_yield,
     pages_to_facts,
+    propagate_sections,
+    unpivot_statement,
 )
 from ledgerframe.schema import CAPTURES
 from ledgerframe.sources.html import parse_class_table, parse_statement_page
@@ -136,3 +140,40 @@ def test_wide_cells_keep_every_repetition():
     wide = LRB_TABLE.replace('colspan="3"', 'colspan="1500"')
     _, tables = parse_statement_page(wide + "</table></div>" if "</table>" not in wide else wide, ["lrb"])
     assert "1500" in wide and str(tables).count("利润表") == 1500
+
+
+# Made-up tables whose rows stand in unusual parts.
+UNTITLED = """<div class="content content_lrb"><table class="commonTable"><tr><th>报表截止日</th><th>24-12-31</th></tr>
+<tr><td>年结日</td><td>12-31</td></tr><tr><td>毛利</td><td>5</td></tr></table></div>"""
+TITLE_ONLY_HEAD = """<div class="content content_lrb"><table class="commonTable"><thead><tr><th colspan="2">利润表</th></tr></thead>
+<tbody><tr><td>报表截止日</td><td>24-12-31</td></tr><tr><td>毛利</td><td>5</td></tr></tbody></table></div>"""
+NO_PERIODS = """<div class="content content_lrb"><table class="commonTable"><tr><td>毛利</td><td>5</td></tr></table></div>"""
+HEAD_AND_FOOT = """<div class="content content_zcfzb"><table class="commonTable"><thead><tr><th>截止日期</th></tr></thead>
+<tfoot><tr><td>合计</td></tr></tfoot></table></div>"""
+
+
+def test_period_row_is_found_by_its_label(spark):
+    captures = _captures(spark, [("1", UNTITLED), ("2", TITLE_ONLY_HEAD), ("3", NO_PERIODS)])
+    got = sorted((r.capture_id, r.period_raw, r.metric_name, r.value_raw) for r in unpivot_statement(captures).collect())
+    assert got == [(1, "24-12-31", "毛利", "5"), (2, "24-12-31", "毛利", "5")]
+    labels = sorted((r.capture_id, r.label) for r in propagate_sections(page_grid(captures)).collect())
+    assert labels == [(1, "毛利"), (2, "报表截止日"), (2, "毛利"), (3, "毛利")]
+    assert {r.capture_id: r.n_facts for r in page_yield(captures).collect()} == {1: 1, 2: 1, 3: 0}
+
+
+def test_head_and_foot_alone_are_no_table(spark):
+    captures = _captures(spark, [("1", HEAD_AND_FOOT)])
+    assert extract_statement_tables(captures).count() == 0
+    assert [r.n_present for r in missing_tables(captures).collect()] == [0]
+
+
+def test_comments_and_scripts_hold_no_elements(spark):
+    empty = '<div class="x empty"></div>'
+    html = [f"<!-- {empty} -->", f"<script>s = '{empty}'</script>", f"<!-- a --> {empty} <!-- b -->", f"<textarea>{empty}</textarea>{empty}"]
+    got = classify_pages(_captures(spark, [("1", h) for h in html])).orderBy("capture_id").collect()
+    assert [r.status for r in got] == ["usable", "usable", "Page not found", "Page not found"]
+
+
+def test_a_boundless_span_does_not_stop_the_job():
+    table = UNTITLED.replace("<td>毛利</td>", '<td colspan="99999999999">毛利</td>')
+    assert parse_statement_page(table, ["lrb"])[1]["lrb"][1][2] == ["毛利", "5"]
