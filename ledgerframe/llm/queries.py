@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import archives, contamination, lines, near_documents, packing, repetition, substrings, token_files, tokens, toxicity, url_rules
+from ledgerframe.llm import archives, contamination, filter_audit, lines, near_documents, packing, ranked_search, repetition, substrings, token_files, tokens, toxicity, url_rules
 from ledgerframe.session import scratch_path
 from ledgerframe.sources.tables import read_table
 
@@ -72,3 +72,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that it shares, nearly or exactly, with an earlier line."""
     return lines.cut_lines(read_table(spark, folder, "documents"), scratch_path(spark, "lines"), counts=True)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, by language, with the good and toxic documents lost."""
+    labels = read_table(spark, folder, "labels")
+    losses = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return filter_audit.audit_filters(filter_audit.filter_results(read_table(spark, folder, "documents")), losses)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return ranked_search.rank_documents(docs, items, scratch_path(spark, "ranked-search"))
