@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import failure_code, failure_reason, has_colon, normalize_code
-from ledgerframe.operators.facts import typed_rows
+from ledgerframe.operators.facts import typed_rows, with_dates
+from ledgerframe.operators.pages import pages_to_facts, usable_pages
+from ledgerframe.operators.report import first_listed_names, fiscal_calendar, report_rows
 from ledgerframe.schema import EXCEEDED, STATEMENTS
 
 def _all_types():
@@ -95,3 +99,30 @@ def retry_candidates(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Incomplete codes never logged as failed or last logged as exhausting their retries."""
     audit = completeness_audit(rows, lines)
     return audit.filter("retry").select("code", F.size("statements").cast("int").alias("n_types"))
+
+
+# How far a security's data came, from the collection log to the report.
+STAGES = ("list", "attempt", "page", "table", "store", "report")
+
+
+def trace_securities(listings: DataFrame, attempts: DataFrame, captures: DataFrame, rows: DataFrame) -> DataFrame:
+    """The last stage that each listed security and statement type reached, with its last attempt's outcome.
+
+    Attempts and pages are per security, so all its types reach them together.
+    """
+    typed = with_dates(typed_rows(rows, drop_null_codes=True))
+    shown = report_rows(typed, fiscal_calendar(rows)).filter("is_annual = 1 or is_latest = 1")
+    by_type = [
+        held.select("code", "statement").distinct().withColumn("_stage", F.lit(STAGES.index(stage)))
+        for stage, held in (("report", shown), ("store", typed), ("table", pages_to_facts(captures)))
+    ]
+    by_type = reduce(DataFrame.unionAll, by_type).groupBy("code", "statement").agg(F.max("_stage").alias("_of_type"))
+    last = attempts.withColumn("code", normalize_code("code")).groupBy("code").agg(
+        F.max(F.struct("started_at", "attempt_id", "outcome")).alias("_last")
+    )
+    paged = usable_pages(captures).select(normalize_code("code").alias("code")).distinct().withColumn("_paged", F.lit(STAGES.index("page")))
+    each = first_listed_names(listings).withColumn("statement", F.explode(F.array(*map(F.lit, STATEMENTS))))
+    traced = each.join(by_type, ["code", "statement"], "left").join(paged, "code", "left").join(last, "code", "left")
+    tried = F.when(F.col("_last").isNotNull(), F.lit(STAGES.index("attempt")))
+    reached = F.get(F.array(*map(F.lit, STAGES)), F.greatest("_of_type", "_paged", tried, F.lit(0)))
+    return traced.select("code", "name", "statement", reached.alias("reached"), F.col("_last.outcome").alias("last_outcome"))

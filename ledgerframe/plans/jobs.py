@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators import attempts as att
 from ledgerframe.operators import audit, facts, listing, pages
+from ledgerframe.operators.repair import repair_codes
 from ledgerframe.plans import publishing
+from ledgerframe.plans.loading import load_new_files
 from ledgerframe.schema import LIST_HEADERS
 from ledgerframe.session import tune
 from ledgerframe.sources.csv_text import scan_statement_csv, whole_files
@@ -89,6 +91,19 @@ def compact_store(spark: SparkSession, store: str, out: str) -> None:
     )
 
 
+def repair_store(spark: SparkSession, store: str, out: str) -> None:
+    """Write the store with damaged security codes restored to a new location, one folder per way of repair."""
+    tune(spark)
+    repair_codes(_read_store(spark, store)).write.partitionBy("repair").parquet(out)
+
+
+def load_files(spark: SparkSession, folder: str, known: str, store: str, report: str) -> None:
+    """Load the fact CSV files of a folder into a store and write what each brought beside the known rows."""
+    tune(spark)
+    files = whole_files(spark, folder, landed="landed_at")
+    write_csv(load_new_files(files, _read_store(spark, known), store), report)
+
+
 def quarantine_values(spark: SparkSession, store: str, out: str) -> None:
     """Write typed facts under ``out/clean`` and rows whose value does not parse under ``out/quarantine``."""
     tune(spark)
@@ -134,6 +149,8 @@ def main(argv: list[str] | None = None) -> None:
         "audit-store": ["store", "failure_log", "out"],
         "compact-store": ["store", "out"],
         "quarantine-values": ["store", "out"],
+        "repair-store": ["store", "out"],
+        "load-files": ["folder", "known", "store", "report"],
         "normalize-list": ["listings", "out"],
         "list-from-pages": ["listing_pages", "out"],
         "log-failures": ["attempts", "failure_log"],
@@ -152,6 +169,8 @@ def main(argv: list[str] | None = None) -> None:
         "audit-store": lambda: audit_store(spark, ns.store, ns.failure_log, ns.out),
         "compact-store": lambda: compact_store(spark, ns.store, ns.out),
         "quarantine-values": lambda: quarantine_values(spark, ns.store, ns.out),
+        "repair-store": lambda: repair_store(spark, ns.store, ns.out),
+        "load-files": lambda: load_files(spark, ns.folder, ns.known, ns.store, ns.report),
         "normalize-list": lambda: normalize_list(spark, ns.listings, ns.out),
         "list-from-pages": lambda: list_from_pages(spark, ns.listing_pages, ns.out),
         "log-failures": lambda: log_failures(spark, ns.attempts, ns.failure_log),

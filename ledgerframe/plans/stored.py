@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import attempts as att
-from ledgerframe.operators import audit, changes, facts, history, interims, listing, pages, report
-from ledgerframe.plans import publishing
+from ledgerframe.operators import audit, changes, facts, history, interims, listing, pages, ratios, repair, report
+from ledgerframe.plans import loading, publishing
 from ledgerframe.session import scratch_path, tune
 from ledgerframe.sources import csv_text
 from ledgerframe.sources.tables import read_table
@@ -209,6 +209,20 @@ def publish_reports(spark, folder):
     return publishing.read_published(spark, out)
 
 
+def recomputed_indicators(spark, folder):
+    return ratios.recomputed_indicators(_t(spark, folder, "statement_rows"))
+
+
+def repair_codes(spark, folder):
+    return repair.repair_codes(_t(spark, folder, "statement_rows"))
+
+
+def load_new_files(spark, folder):
+    """What each newer fact file brings when all are loaded into an empty store beside the stored rows."""
+    store = scratch_path(spark, "loaded-files")
+    return loading.load_new_files(_t(spark, folder, "statement_csv"), _t(spark, folder, "statement_rows"), store)
+
+
 # Audit and failure log ----------------------------------------------------------------
 
 def statement_coverage(spark, folder):
@@ -227,6 +241,11 @@ def retry_candidates(spark, folder):
     return audit.retry_candidates(_t(spark, folder, "statement_rows"), _t(spark, folder, "failure_lines"))
 
 
+def trace_securities(spark, folder):
+    tables = [_t(spark, folder, name) for name in ("listings", "attempts", "captures", "statement_rows")]
+    return audit.trace_securities(*tables)
+
+
 def scan_failure_log(spark, folder):
     return audit.scan_failure_log(_t(spark, folder, "failure_lines"))
 

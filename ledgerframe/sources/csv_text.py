@@ -68,11 +68,16 @@ def csv_rows(
     return cells.select(*kept, number, *[_text(F.get("_cells", F.col(f"_at_{c}").cast("int") - 1)).alias(c) for c in columns])
 
 
-def whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text files of a folder as rows of ``file_id``, ``file_name`` and ``content``, for files that fit in a task."""
-    place = F.col("_metadata.file_path")
-    texts = spark.read.text(path, wholetext=True)
-    return texts.select(F.xxhash64(place).alias("file_id"), F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+def whole_files(spark: SparkSession, path: str, landed: str | None = None) -> DataFrame:
+    """The text files of a folder as rows of ``file_id``, ``file_name`` and ``content``, for files that fit in a task.
+
+    ``landed`` names a further column with the time each file was last written.
+    """
+    about = F.col("_metadata")
+    columns = [F.xxhash64(about["file_path"]).alias("file_id"), about["file_name"].alias("file_name"), F.col("value").alias("content")]
+    if landed:
+        columns.append(about["file_modification_time"].cast("timestamp_ntz").alias(landed))
+    return spark.read.text(path, wholetext=True).select(*columns)
 
 
 def scan_statement_csv(files: DataFrame) -> DataFrame:

@@ -22,11 +22,16 @@ def _on(spark: SparkSession, path: str):
     return at, at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions below ``path``, oldest first."""
+    at, fs = _on(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []
+    return [f"{path}/{n}" for n in names if fs.exists(_on(spark, f"{path}/{n}/{MARK}")[0])]
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest complete version below ``path``; None without one."""
-    at, fs = _on(spark, path)
-    names = sorted((s.getPath().getName() for s in fs.listStatus(at)), reverse=True) if fs.exists(at) else []
-    return next((f"{path}/{n}" for n in names if fs.exists(_on(spark, f"{path}/{n}/{MARK}")[0])), None)
+    return next(reversed(complete_versions(spark, path)), None)
 
 
 def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
