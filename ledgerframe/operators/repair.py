@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import normalize_code, trim_ws
@@ -10,6 +10,11 @@ from ledgerframe.functions import normalize_code, trim_ws
 LINES_IN_BLOCK = 65_536  # lines of a file that one task looks through
 
 
+def _nearest(column: str, order: WindowSpec) -> Column:
+    """The last value before a row in an order; looking ahead instead would read the rest anew for every row."""
+    return F.last(column, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def repair_codes(rows: DataFrame) -> DataFrame:
     """Every line of every fact file with its code restored, and ``repair`` telling how.
 
@@ -20,28 +25,27 @@ def repair_codes(rows: DataFrame) -> DataFrame:
     where a block has no code before or after a line, the nearest block that
     has one gives it.
     """
-    raw = trim_ws("code")
-    whole = F.regexp_extract(raw, r"^([0-9]+)\.0\z", 1)
-    lines = rows.dropDuplicates(["file_name", "line_no"]).withColumns({
-        "_decimal": F.coalesce(whole != "", F.lit(False)),
-        "_own": F.nullif(normalize_code(F.when(whole != "", whole).otherwise(raw)), F.lit("")),
-        "_block": F.floor(F.col("line_no") / LINES_IN_BLOCK),
+    lines = rows.dropDuplicates(["file_name", "line_no"]).withColumn("_trimmed", trim_ws("code"))
+    lines = lines.withColumn("_decimal", F.coalesce(F.col("_trimmed").rlike(r"^[0-9]+\.0\z"), F.lit(False)))
+    lines = lines.withColumn("_text", F.when(F.col("_decimal"), F.substring_index("_trimmed", ".", 1)).otherwise(F.col("_trimmed")))
+    lines = lines.withColumn("_text", normalize_code("_text")).withColumns({
+        "_own": F.when(F.col("_text") != "", F.col("_text")), "_block": F.floor(F.col("line_no") / LINES_IN_BLOCK),
     })
     blocks = lines.filter("_own is not null").groupBy("file_name", "_block").agg(
         F.min_by("_own", "line_no").alias("_first"), F.max_by("_own", "line_no").alias("_last")
     )
     # Blocks without any code need their neighbours too.
     blocks = lines.select("file_name", "_block").distinct().join(blocks, ["file_name", "_block"], "left")
-    in_file = Window.partitionBy("file_name").orderBy("_block")
+    in_file = Window.partitionBy("file_name")
     blocks = blocks.select(
         "file_name", "_block",
-        F.last("_last", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-        F.first("_first", ignorenulls=True).over(in_file.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+        _nearest("_last", in_file.orderBy("_block")).alias("_earlier"),
+        _nearest("_first", in_file.orderBy(F.desc("_block"))).alias("_later"),
     )
-    in_block = Window.partitionBy("file_name", "_block").orderBy("line_no")
-    before = F.last("_own", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first("_own", ignorenulls=True).over(in_block.rowsBetween(1, Window.unboundedFollowing))
-    near = lines.withColumns({"_before": before, "_after": after}).join(blocks, ["file_name", "_block"])
+    in_block = Window.partitionBy("file_name", "_block")
+    before, after = _nearest("_own", in_block.orderBy("line_no")), _nearest("_own", in_block.orderBy(F.desc("line_no")))
+    # The lines are dealt out by block already; the hash table is that of the few blocks.
+    near = lines.withColumns({"_before": before, "_after": after}).join(blocks.hint("shuffle_hash"), ["file_name", "_block"])
     before, after = F.coalesce("_before", "_earlier"), F.coalesce("_after", "_later")
     fixed = near.withColumn("code", F.coalesce("_own", F.when(before == after, before)))
     repair = (
