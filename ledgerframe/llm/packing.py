@@ -14,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -100,15 +101,15 @@ def cut_documents(docs: DataFrame, tokenizer: str, end: int, capacity: int, id_c
                         number.append(seen[len(ids[-1]) // 4])
                         seen[len(ids[-1]) // 4] += 1
                 start = np.array(place, np.int64)
-                columns = [part[id_column].take(pa.array(rows)), pa.array((start // capacity).astype(np.int32)), pa.array(start), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([task] * len(ids), pa.int32()), pa.array(number, pa.int64()), id_lists(ids)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "task", "number", "ids"])
+                columns = [part[id_column].take(pa.array(rows)), pa.array((start // capacity).astype(np.int32)), pa.array(start), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([task] * len(ids), pa.int32()), pa.array(number, pa.int64()), id_lists(ids), pa.array(map(crc32, ids), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "task", "number", "ids", "ids_crc32"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text).mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, task int, number long, ids array<int>")
+    return docs.select(id_column, text).mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, task int, number long, ids array<int>, ids_crc32 long")
 
 
 def pack_documents(docs: DataFrame, scratch: str, tokenizer: str, end: int, capacity: int = 4096, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every piece of every document with its ids, its sequence_id and its offset there.
+    """Every piece of every document with its ids and their checksum, its sequence_id and its offset there.
 
     A null or empty text is the end id alone. Only documents longer than ``capacity`` are cut.
     The encoded pieces are written below ``scratch``, a folder that all executors share.
@@ -126,17 +127,14 @@ def pack_documents(docs: DataFrame, scratch: str, tokenizer: str, end: int, capa
     lengths = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = np.array(sorted(pack_lengths(lengths, capacity)), np.int64).reshape(-1, 5)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(size: pa.Array, number: pa.Array) -> pa.Array:
         length, first, sequence, each, offset = runs.T
-        key = (length << 48) + first
-        for batch in batches:
-            size = batch["length"].to_numpy()
-            number = batch["before"].to_numpy() + batch["number"].to_numpy()
-            run = np.searchsorted(key, (size << 48) + number, "right") - 1
-            nth = number - first[run]
-            kept = [batch[c] for c in ("doc_id", "piece", "start", "length", "ids")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence[run] + nth // each[run]), pa.array(offset[run] + nth % each[run] * size)], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
-
-    kind = pieces.schema["doc_id"].dataType.simpleString()
-    placed = pieces.join(counts.select("length", "task", "before"), ["length", "task"])
-    return placed.mapInArrow(place, f"doc_id {kind}, piece int, start long, length long, ids array<int>, sequence_id long, offset long")
+        size, number = size.to_numpy(), number.to_numpy()
+        run = np.searchsorted((length << 48) + first, (size << 48) + number, "right") - 1
+        nth = number - first[run]
+        return pa.StructArray.from_arrays([pa.array(sequence[run] + nth // each[run]), pa.array(offset[run] + nth % each[run] * size)], ["sequence_id", "offset"])
+
+    # Only lengths and numbers pass through Python; who leaves out the ids does not read them.
+    placed = pieces.join(counts.select("length", "task", "before"), ["length", "task"]).withColumn("at", place("length", F.col("before") + F.col("number")))
+    return placed.select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "at.sequence_id", "at.offset")

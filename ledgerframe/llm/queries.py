@@ -47,7 +47,7 @@ def token_file_rows(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     docs = read_table(spark, folder, "documents")
-    return tokens.with_crc32(packing.pack_documents(docs, scratch_path(spark, "packing"), tokens.tokenizer_path("word_bpe_49k.json"), end=1))
+    return packing.pack_documents(docs, scratch_path(spark, "packing"), tokens.tokenizer_path("word_bpe_49k.json"), end=1).drop("ids")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

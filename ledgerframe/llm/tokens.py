@@ -18,7 +18,7 @@ LONG_WORD = 64  # characters from which a word is encoded each time
 MARK = "|"  # stands between words that are encoded together
 
 # White space before a space belongs to one token with it, so such texts are encoded in one go.
-MERGED_SPACE = re.compile(r"\s ")
+MERGED_SPACE = r"\s "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,12 +30,13 @@ class Encoder:
     """Encodes texts with one tokenizer file, each distinct word once.
 
     The tokenizers split at a space before they merge, so a text's ids are those of its words,
-    each with the space before it. Special tokens written out in a text are ordinary text.
+    each with the space before it. Texts that write out a special token are encoded in one go.
     """
 
     def __init__(self, path: str, end: int) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([MERGED_SPACE, *special]))
         self.end = np.array([end], np.uint32).tobytes()
         self.mark = self.ids(" " + MARK)
         self.stops = {stop: self.ids(stop) for stop in ",."}
@@ -60,7 +61,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each whole text and the end id; null counts as empty."""
-        split = [None if not t or MERGED_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [None if not t or self.whole.search(t) else t.split(" ") for t in texts]
         new: set[str] = set()
         for words in split:
             new.update(words or ())

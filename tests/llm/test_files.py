@@ -10,7 +10,7 @@ from ledgerframe.llm import archives, packing, token_files, tokens
 from ledgerframe.session import scratch_path
 from tests.llm.test_filters import prose
 
-TEXTS = ["One two,  three.", None, "", " don't | stop ||\n\n x", "ab\u00a0 cd 中文 ", "word " * 9000, "y" * 500, prose(1, 500), prose(1, 500), "<|endoftext|"]
+TEXTS = ["One two,  three.", None, "", " don't | stop ||\n\n x", "ab\u00a0 cd 中文 ", "word " * 9000, "y" * 500, prose(1, 500), prose(1, 500), "<|endoftext|>", "a <|endoftext|> b<|startoftext|>c <|endoftext| >"]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_sequences_hold_every_piece_without_gaps(spark, docs):
     sequences: dict[int, list] = {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert (r.start, r.length) == (512 * r.piece, len(r.ids))
-        assert r.ids == wanted[r.doc_id][r.start : r.start + 512]
+        assert r.ids == wanted[r.doc_id][r.start : r.start + 512] and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert sum(r.length for r in rows) == sum(map(len, wanted.values()))
     for places in sequences.values():
