@@ -3,9 +3,9 @@
 Texts that agree in a band of MinHash values form a region. Each member is first compared with the
 region's pivots: the member that shares regions with the most others, and the one with the
 smallest id. That connects most near copies, however many there are, at a cost that grows with
-their number. Then all members of a region that are not connected yet are compared with each
-other, so every pair of a region is compared or connected. What agrees in too few MinHash values
-is dropped; every link was verified on the whole texts.
+their number. Members of a region that are not connected yet are then joined on their rarest
+shingles, which misses no link, so every similar pair of a region is compared or connected. What
+agrees in too few MinHash values is dropped; every link was verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.text import mix, text_bytes
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]  # hashes of each text's shingles, bounds
-BLOCK = 500  # members of a region that one task compares with as many others
+FEW = 32  # members of a region that are all compared with each other
+COMMON = 200_000  # shingles whose frequency every task knows; the others count as rare
 
 
 @dataclass(frozen=True)
@@ -64,19 +65,88 @@ def candidates(items: DataFrame, banding: Banding, scratch: str) -> DataFrame:
     return agreeing(held.select("band", F.col("id").alias("a")).join(pivots, "band").where("a != b"), items, banding)
 
 
-def unconnected(items: DataFrame, banding: Banding, groups: DataFrame, scratch: str) -> DataFrame:
-    """Pairs (a, b) of a region's members that ``groups`` (id, component) leaves apart.
+def unconnected(items: DataFrame, groups: DataFrame, texts: Callable[[DataFrame], DataFrame], shingles: Shingler, percent: int, scratch: str) -> DataFrame:
+    """Pairs (a, b) of a region's members that may link but that ``groups`` (id, component) leaves apart.
 
-    The members of a large region are dealt into blocks, and each two blocks meet under a key of their own.
+    Members of a region of up to ``FEW`` are all paired. Those of larger ones are joined on shingles:
+    in any order of all shingles, two similar sets share one of the first few of each. With the rare
+    ones first, members of a family that are not quite similar enough meet nowhere, however many
+    they are: what sets them apart fills these first places.
     """
-    held = items.sparkSession.read.parquet(f"{scratch}/regions").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    apart = held.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), (F.min("component") < F.max("component")).alias("apart"))
-    held = held.join(apart.where("apart"), "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    held.select("band", "id", "component", "blocks", "block").write.parquet(f"{scratch}/apart")
-    held = items.sparkSession.read.parquet(f"{scratch}/apart")
-    a = held.select("band", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
-    b = held.select("band", F.col("id").alias("b"), F.col("component").alias("b_component"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"), F.col("block").alias("high"))
-    return agreeing(a.join(b, ["band", "low", "high"]).where("a_component != b_component and (low < high or a < b)"), items, banding)
+    spark = items.sparkSession
+    held = spark.read.parquet(f"{scratch}/regions").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    apart = held.groupBy("band").agg((F.min("component") < F.max("component")).alias("apart"), (F.count("*") <= FEW).alias("few")).where("apart")
+    held.join(apart.select("band", "few"), "band").write.parquet(f"{scratch}/apart")
+    held = spark.read.parquet(f"{scratch}/apart")
+    a, b = (held.where("few").select("band", F.col("id").alias(name), F.col("component").alias(f"{name}_component")) for name in ("a", "b"))
+    paired = a.join(b, "band").where("a < b and a_component != b_component").select("a", "b")
+    held = held.where("not few").select("id", "component").distinct()
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                value, bounds = shingles(part["text"])
+                value = [np.unique(value[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([part["id"], part["component"], pa.array(value, pa.list_(pa.int64()))], ["id", "component", "shingles"])
+
+    known = texts(held.select(F.col("id").alias("a"), F.col("id").alias("b"))).join(held, "id").select("id", "component", "text")
+    known.mapInArrow(sets, "id long, component long, shingles array<long>").write.parquet(f"{scratch}/sets")
+    known = spark.read.parquet(f"{scratch}/sets")
+    common = common_shingles(known)
+    known.mapInArrow(lambda batches: map(lambda batch: rare_shingles(batch, common, percent), batches), "key long, id long, component long, longer boolean").write.parquet(f"{scratch}/rare")
+    rare = spark.read.parquet(f"{scratch}/rare")
+    # Components meet before their members do, so that a large one is not compared with itself.
+    met = rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare.join(met.select("key"), "key").write.parquet(f"{scratch}/met")
+    rare = spark.read.parquet(f"{scratch}/met")
+    a, b = (rare.where(side).select("key", F.col("id").alias(name), F.col("component").alias(f"{name}_component")) for name, side in (("a", "not longer"), ("b", "longer")))
+    both = a.select("key", "a_component").distinct().join(b.select("key", "b_component").distinct(), "key").where("a_component != b_component")
+    return a.join(both, ["key", "a_component"]).join(b, ["key", "b_component"]).select("a", "b").unionAll(paired)
+
+
+def common_shingles(known: DataFrame) -> np.ndarray:
+    """The shingles that many sets hold, the most frequent last; ``COMMON`` at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(batch["shingles"].flatten().to_numpy(), return_counts=True))), ["shingle", "n"])
+
+    total = known.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    counts = known.select("shingles").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") > max(3, total // COMMON)).collect()
+    return np.array([r["shingle"] for r in sorted(rows, key=lambda r: (r["n"], r["shingle"]))], np.int64)
+
+
+def rare_shingles(batch: pa.RecordBatch, common: np.ndarray, percent: int) -> pa.RecordBatch:
+    """The first shingles of each set, rare ones first, once as the shorter and once as the longer of two sets.
+
+    The longer set of a pair looks for shorter ones of the sizes that its remaining shingles allow.
+    Sizes are in classes of a few percent, and a key stands for a shingle and the shorter set's class.
+    """
+    value, size = batch["shingles"].flatten().to_numpy(), np.diff(batch["shingles"].offsets.to_numpy())
+    row = np.repeat(np.arange(len(size)), size)
+    order = np.argsort(common)
+    at = np.searchsorted(common, value, sorter=order) if len(common) else np.zeros(len(value), np.int64)
+    found = order[np.minimum(at, len(common) - 1)] if len(common) else at
+    rank = np.where(common[found] == value, found, -1) if len(common) else np.full(len(value), -1)
+    value = value[np.lexsort((value, rank, row))]
+    place = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
+    own = size[row]
+
+    def size_class(n: np.ndarray) -> np.ndarray:
+        return np.floor(np.log(np.maximum(n, 1)) / np.log(1.04)).astype(np.int64)
+
+    shorter = np.flatnonzero(own - place >= -(-2 * percent * own // (100 + percent)))
+    least, most = -(-percent * own // 100), np.minimum((own - place) * (100 + percent) // percent - own, own)
+    longer = np.flatnonzero(most >= least)
+    first = size_class(least[longer])
+    times = size_class(most[longer]) - first + 1
+    classes = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)
+    picked = np.concatenate([shorter, np.repeat(longer, times)])
+    keys = mix(value[picked].view(np.uint64) ^ mix(np.concatenate([size_class(own[shorter]), classes]))).view(np.int64)
+    taken = pa.array(row[picked])
+    return pa.RecordBatch.from_arrays([pa.array(keys), batch["id"].take(taken), batch["component"].take(taken), pa.array(np.arange(len(picked)) >= len(shorter))], ["key", "id", "component", "longer"])
 
 
 def agreeing(pairs: DataFrame, items: DataFrame, banding: Banding) -> DataFrame:
@@ -123,7 +193,8 @@ def connected(items: DataFrame, banding: Banding, texts: Callable[[DataFrame], D
     candidates(items, banding, scratch).write.parquet(f"{scratch}/pairs")
     pairs = spark.read.parquet(f"{scratch}/pairs")
     groups = components(verified(pairs, texts(pairs), shingles, percent), f"{scratch}/pivots")
-    unconnected(items, banding, groups, scratch).join(pairs, ["a", "b"], "left_anti").write.parquet(f"{scratch}/rest")
+    apart = agreeing(unconnected(items, groups, texts, shingles, percent, scratch), items, banding)
+    apart.join(pairs, ["a", "b"], "left_anti").write.parquet(f"{scratch}/rest")
     rest = spark.read.parquet(f"{scratch}/rest")
     if not rest.head(1):
         return groups

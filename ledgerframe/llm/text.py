@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ledgerframe.session import ship_package
+
 SLICE_BYTES = 2 << 20  # bytes of text worked on at once; a longer text is a slice of its own
 
 
@@ -136,6 +138,7 @@ def map_texts(df: DataFrame, column: str, each: Callable[[pa.RecordBatch], pa.Re
                 if out is not None and out.num_rows:
                     yield out
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 

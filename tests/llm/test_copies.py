@@ -65,7 +65,7 @@ def test_short_lines_with_content_stay_once(spark):
 
 
 def test_close_pairs_within_a_template_are_lines_that_repeat(spark, monkeypatch):
-    monkeypatch.setattr(similar, "BLOCK", 50)
+    monkeypatch.setattr(similar, "FEW", 4)
     template = prose(21, 40)
     family = [swapped(template, 4, i) for i in range(150)]
     rows = dict(enumerate(family + [swapped(line, 2, 9000 + i) for i, line in enumerate(family)]))
@@ -119,3 +119,28 @@ def test_repeated_bytes_match_a_search_of_every_place(spark, monkeypatch, crowde
         gone = {i + k for i in range(len(b) - size + 1) if places[b[i : i + size]] > 1 for k in range(size)}
         assert bytes(r.kept) == bytes(x for i, x in enumerate(b) if i not in gone)
         assert sum(s.end - s.begin for s in r.cut) == len(gone)
+
+
+def test_rarest_shingles_miss_no_similar_pair():
+    """Every pair of sets at the limit or above shares a key, as the shorter and the longer one."""
+    import numpy as np
+    import pyarrow as pa
+
+    from ledgerframe.llm.similar import rare_shingles
+
+    rng = np.random.default_rng(5)
+    base = rng.integers(-(2**62), 2**62, 400)
+    sets = [np.unique(np.concatenate([base[rng.random(400) < keep][: rng.integers(1, 400)], rng.integers(0, 2**62, extra)])) for keep in (0.85, 0.95, 1) for extra in (0, 1, 9, 40) for _ in range(12)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sets))), pa.array(range(len(sets))), pa.array(sets, pa.list_(pa.int64()))], ["id", "component", "shingles"])
+    for common in (np.zeros(0, np.int64), base[::-1], base[:50]):
+        rows = rare_shingles(batch, common, 80).to_pylist()
+        keys = [[{r["key"] for r in rows if r["id"] == i and r["longer"] == side} for i in range(len(sets))] for side in (False, True)]
+        similar = 0
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                both = len(np.intersect1d(a, b))
+                if 100 * both >= 80 * (len(a) + len(b) - both):
+                    x, y = (i, j) if (len(a), i) <= (len(b), j) else (j, i)
+                    similar += 1
+                    assert keys[0][x] & keys[1][y]
+        assert similar > 50
