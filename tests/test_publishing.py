@@ -14,6 +14,7 @@ from ledgerframe.plans import jobs, publishing, stored
 from ledgerframe.schema import CAPTURES, LISTING_PAGES
 from ledgerframe.sources.files import read_csv, read_lines, write_csv
 from ledgerframe.sources.versions import latest_version, write_version
+from tests.fixtures import attempts, statement_rows
 from tests.report_rows import report_inputs
 from tests.sqlcheck import normalized
 
@@ -113,3 +114,25 @@ def test_extracted_pages_reach_store_and_log(spark, tmp_path):
     jobs.extract_pages(spark, source, store, log)
     assert spark.read.parquet(store).count() == pages.pages_to_facts(captures).count() == 16
     assert [r.line for r in read_lines(spark, log).collect()] == ["00009: Fund page"]
+
+
+def test_appended_facts_follow_the_store(spark):
+    captures, _ = _pages(spark)
+    rows = statement_rows(spark, [("lrb_a", 1, "7", "24-12-31", "12-31", "g", "m", "1"), ("x_a", 1, "7", "24-12-31", "12-31", "g", "m", "1")])
+    got = pages.append_facts(rows.union(rows), captures)
+    new = [(r.statement, str(r.capture_id), r.code, r.period_raw, r.metric_name, r.value_raw) for r in pages.pages_to_facts(captures).collect()]
+    found = [(r.statement, r.source, r.code, r.period_raw, r.metric_name, r.value_raw) for r in got.collect()]
+    assert sorted(found) == sorted(new + 2 * [("lrb", "lrb_a", "7", "24-12-31", "m", "1")]) and new
+
+
+def test_list_and_failure_jobs_write_what_they_read(spark, tmp_path):
+    _, names = _pages(spark)
+    names.write.parquet(str(tmp_path / "pages"))
+    jobs.list_from_pages(spark, str(tmp_path / "pages"), str(tmp_path / "list"))
+    listed = spark.read.option("header", True).option("escape", '"').csv(str(tmp_path / "list")).collect()
+    assert sorted((r.list_pos, r.code, r.name) for r in listed) == [("1", "7", "old"), ("2", "00007", "a, b")]
+    attempts(spark, [("7", 1, "Fund page"), ("8", 1, "ok"), ("9", 1, "error"), ("5", 1, "Page not found")]).write.parquet(str(tmp_path / "attempts"))
+    for _ in range(2):
+        jobs.log_failures(spark, str(tmp_path / "attempts"), str(tmp_path / "log"))
+    lines = read_lines(spark, str(tmp_path / "log")).orderBy("line_id").collect()
+    assert [r.line for r in lines] == 2 * ["7: Fund page", "5: Page not found"]
