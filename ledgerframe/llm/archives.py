@@ -88,6 +88,11 @@ def write_shards(folder: str) -> callable:
     return run
 
 
+def tasks(spark: SparkSession) -> int:
+    """In how many tasks files are dealt with; without a number, the few bytes of their names would end up in one."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write a record per page and the manifest ``folder``/manifest.
 
@@ -115,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                     store.move(source, f"{root}/{file}")
             yield batch
 
-    moved = spark.read.parquet(f"{work}/manifest").repartition("file").mapInArrow(publish, MANIFEST)
+    moved = spark.read.parquet(f"{work}/manifest").repartition(tasks(spark), "file").mapInArrow(publish, MANIFEST)
     moved.drop("temporary").write.parquet(f"{folder}/manifest")
     store, root = fs.FileSystem.from_uri(work)
     store.delete_dir(root)  # made above; holds only what no committed task listed
@@ -170,4 +175,4 @@ def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> Dat
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
-    return spark.read.parquet(f"{folder}/manifest").select("file").repartition("file").mapInArrow(run, RECORDS)
+    return spark.read.parquet(f"{folder}/manifest").select("file").repartition(tasks(spark), "file").mapInArrow(run, RECORDS)

@@ -144,3 +144,11 @@ def test_rarest_shingles_miss_no_similar_pair():
                     similar += 1
                     assert keys[0][x] & keys[1][y]
         assert similar > 50
+
+
+def test_a_document_of_very_many_equal_lines(spark):
+    line = "the same line of more than thirty characters"
+    short = "\n".join(map(str, range(100_000)))  # too little content to count as repeats
+    docs = spark.createDataFrame([(1, f"{line}\n" * 200_000 + "end"), (2, None), (3, f"{line}\n{short}")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in lines.cut_lines(docs, scratch_path(spark, "test"), counts=True).collect()}
+    assert got == {1: (f"{line}\nend", 200_001, 199_999), 2: (None, 0, 0), 3: (short, 100_001, 1)}
