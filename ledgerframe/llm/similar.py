@@ -94,7 +94,13 @@ def unconnected(items: DataFrame, groups: DataFrame, texts: Callable[[DataFrame]
     known.mapInArrow(sets, "id long, component long, shingles array<long>").write.parquet(f"{scratch}/sets")
     known = spark.read.parquet(f"{scratch}/sets")
     common = common_shingles(known)
-    known.mapInArrow(lambda batches: map(lambda batch: rare_shingles(batch, common, percent), batches), "key long, id long, component long, longer boolean").write.parquet(f"{scratch}/rare")
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                yield rare_shingles(batch.slice(at, 64), common, percent)
+
+    known.mapInArrow(pick, "key long, id long, component long, longer boolean").write.parquet(f"{scratch}/rare")
     rare = spark.read.parquet(f"{scratch}/rare")
     # Components meet before their members do, so that a large one is not compared with itself.
     met = rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
