@@ -8,6 +8,8 @@ inverted index that lists each rule under its rarest token. All of it is Spark's
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,21 +59,44 @@ def hand_written(host: Column, path: Column, rules: tuple = HOST_RULES) -> tuple
     return name, verdict
 
 
-def mine_rules(tokens: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations (``needs``) that mark bad pages, from rows of ``tokens`` and boolean ``bad``."""
-    items = F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
-    support = min(1.0, max(min_support, MIN_PAGES / max(1, tokens.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(tokens.select(items.alias("items")))
-    return model.associationRules.where(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("needs"), "confidence", "support")
+def shared_items(tokens: DataFrame, least: int) -> DataFrame:
+    """(token, item) of the tokens on at least ``least`` bad pages; tokens that always stand together are one item.
+
+    Other tokens are part of no rule. The words of a URL template would otherwise be mined in every
+    combination, and each of those rules would say the same.
+    """
+    kinds = tokens.groupBy("tokens").agg(F.count_if("bad").alias("n"))
+    held = kinds.select("n", F.xxhash64("tokens").alias("kind"), F.explode("tokens").alias("token"))
+    spread = held.groupBy("token").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.bit_xor("kind").alias("which")).where(F.col("n") >= least)
+    together = spread.groupBy("kinds", "which").agg(F.min("token").alias("item"), F.collect_list("token").alias("all"))
+    return together.select(F.explode("all").alias("token"), "item")
+
+
+def with_items(tokens: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct ``tokens`` that hold any of the items, with those."""
+    held = tokens.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    return held.join(items, "token").groupBy("tokens").agg(F.collect_set("item").alias("items"))
+
+
+def mine_rules(tokens: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """Item combinations (``needs``) that mark bad pages, and the items' tokens, from rows of ``tokens`` and boolean ``bad``."""
+    rows = tokens.count()
+    support = min(1.0, max(min_support, MIN_PAGES / max(1, rows)))
+    items = shared_items(tokens, math.ceil(support * rows))
+    held = F.coalesce("items", F.array().cast("array<string>"))
+    baskets = tokens.join(with_items(tokens, items), "tokens", "left").select(F.when(F.col("bad"), F.concat(held, F.array(F.lit(BAD)))).otherwise(held).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("needs"), "confidence", "support")
+    return rules, items
 
 
-def match_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rows of distinct ``tokens`` that hold all tokens of some rule."""
-    held = tokens.select("tokens", F.explode("tokens").alias("token"))
-    frequency = held.groupBy("token").count()
-    rarest = Window.partitionBy("needs").orderBy("count", "token")
-    index = rules.select("needs", F.explode("needs").alias("token")).join(frequency, "token").withColumn("nth", F.row_number().over(rarest)).where("nth = 1").select("token", "needs")
-    return held.join(index, "token").where(F.size(F.array_except("needs", "tokens")) == 0).select("tokens").distinct()
+def match_rules(tokens: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of distinct ``tokens`` that hold all items of some rule."""
+    held = with_items(tokens, items).select("tokens", "items", F.explode("items").alias("item"))
+    frequency = held.groupBy("item").count()
+    rarest = Window.partitionBy("needs").orderBy("count", "item")
+    index = rules.select("needs", F.explode("needs").alias("item")).join(frequency, "item").withColumn("nth", F.row_number().over(rarest)).where("nth = 1").select("item", "needs")
+    return held.join(index, "item").where(F.size(F.array_except("needs", "items")) == 0).select("tokens").distinct()
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, page_id: str = "page_id", url: str = "url") -> DataFrame:
@@ -82,8 +107,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, page_id: str = "page_id", ur
     has an empty host and path and is allowed unless a mined rule fits it. Repeated rows are kept.
     """
     parts = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), F.array_sort(url_tokens(F.col(url))).alias("tokens"))
-    rules = mine_rules(parts.join(labels.select("page_id", "bad"), "page_id"))
-    matched = match_rules(parts.select("tokens").distinct(), rules).withColumn("matched", F.lit(True))
+    rules, items = mine_rules(parts.join(labels.select("page_id", "bad"), "page_id"))
+    matched = match_rules(parts.select("tokens"), rules, items).withColumn("matched", F.lit(True))
     rule, verdict = hand_written(F.col("host"), F.col("path"))
     mined = F.when(F.col("matched"), "block").otherwise("allow")
     return parts.join(matched, "tokens", "left").select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, mined).alias("verdict"))

@@ -105,3 +105,13 @@ def test_url_rules_written_and_mined(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("notorg", "/", None, "allow"), ("u.example.org", "/en/12", "example.org/en/1", "block")]
     assert {got[len(urls) + i].verdict for i in range(len(bad))} == {"block"}
     assert {got[len(urls) + len(bad) + i].verdict for i in range(len(good))} == {"allow"}
+
+
+def test_words_of_a_url_template_are_mined_as_one(spark):
+    words = "/".join(chr(97 + i) * 3 for i in range(25))
+    urls = [f"http://x.net/{words}/{i}" for i in range(50)] + [f"http://x.net/news/{i}" for i in range(50)] + ["http://y.net/aaa", "http://y.net/other"]
+    pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id long, url string, tokens string")
+    labels = spark.createDataFrame([(i, i < 50) for i in range(100)], "page_id long, bad boolean")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, labels).collect()}
+    assert {i for i in got if got[i] == "block"} == {*range(50), 100}
+    assert url_rules.judge_urls(pages.limit(0), labels).count() == 0
