@@ -1,7 +1,7 @@
 """WARC archives of web pages, written in parallel with the same files on every run.
 
-Pages are sorted into shards by ranges of their id, so a shard's records and their order depend
-on the pages alone. A task writes its files under temporary names; the names that Spark commits
+Pages are sorted into shards: ranges of their id that hold about as many bytes each. The ranges, a
+shard's records and their order depend on the pages alone, so every run writes the same files. A task writes its files under temporary names; the names that Spark commits
 are then moved into place and listed in a manifest, which is written last. What an interrupted or
 repeated task left is never listed. Readers start from the manifest.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -17,11 +18,16 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHARD_IDS = 1000  # page ids in a shard
-ROLL_BYTES = 256 << 20  # compressed bytes after which a shard goes on in another file
+from ledgerframe.operators.numbering import number_rows
+
+SHARD_BYTES = 1 << 30  # of payload in a shard, which one task compresses
+SMALL_SHARD = 4 << 20  # bytes in each shard of a collection too small for ``SHARDS`` larger ones
+SHARDS = 64  # shards that a collection has at least, if they are not that small
+ROLL_BYTES = 128 << 20  # compressed bytes after which a shard goes on in another file
 DATE = "1970-01-01T00:00:00Z"  # of records whose capture time is unknown
 MANIFEST = "shard long, file string, temporary string, records long, bytes long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
@@ -93,11 +99,22 @@ def tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shard_starts(rows: DataFrame) -> list[int]:
+    """The smallest page id of every shard but the first: about one for each GB of payload."""
+    pages, size = rows.where("page_id is not null").agg(F.count("*"), F.sum(F.octet_length("html"))).first()
+    target = min(SHARD_BYTES, max(SMALL_SHARD, -(-(size or 0) // SHARDS)))
+    if (size or 0) <= target:
+        return []
+    each = -(-pages // -(-size // target))
+    numbered = number_rows(rows.select("page_id").where("page_id is not null"), "page_id", name="place")
+    return sorted({r["page_id"] for r in numbered.where((F.col("place") > 1) & (F.col("place") % each == 1 % each)).select("page_id").collect()})
+
+
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write a record per page and the manifest ``folder``/manifest.
 
     Of pages with equal payloads the one with the smallest id is a response, the others revisit
-    it. A null payload is empty; a null id sorts first, in a shard of its own. ``folder`` is new
+    it. A null payload is empty; a null id sorts first, in a shard of its own. Repeated rows each get a record. ``folder`` is new
     and on a file system that all executors reach.
     """
     spark = pages.sparkSession
@@ -106,8 +123,13 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     ids = rows.select("page_id", "digest").where("page_id is not null")
     firsts = ids.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").select("digest", "first")
     repeats = ids.join(firsts, "digest").where("page_id > first").distinct().withColumns({"html": F.lit(None).cast("string"), "url": F.lit(None).cast("string")})
-    shard = F.coalesce(F.floor(F.col("page_id") / SHARD_IDS), F.lit(-1)).cast("long")
-    both = rows.withColumn("first", F.lit(None).cast("long")).unionByName(repeats).withColumn("shard", shard)
+    splits = [-math.inf, *sorted(set(map(float, shard_starts(rows)))), math.inf]
+    both = rows.withColumn("first", F.lit(None).cast("long")).unionByName(repeats).withColumn("place", F.coalesce(F.col("page_id").cast("double"), F.lit(math.nan)))
+    if len(splits) > 2:
+        both = Bucketizer(splits=splits, inputCol="place", outputCol="range", handleInvalid="keep").transform(both)
+    else:
+        both = both.withColumn("range", F.lit(0))
+    both = both.withColumn("shard", F.when(F.col("page_id").isNull(), 0).otherwise(F.col("range") + 1).cast("long"))
     ordered = both.repartition("shard").sortWithinPartitions("shard", "page_id", F.col("first").asc_nulls_last(), "digest", "url")
     ordered.select("shard", "page_id", "first", "digest", "url", "html").mapInArrow(write_shards(work), MANIFEST).write.parquet(f"{work}/manifest")
 

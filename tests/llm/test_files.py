@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerframe.llm import archives, packing, token_files, tokens
@@ -76,3 +77,25 @@ def test_archives_return_every_page(spark, monkeypatch):
     assert sorted((r.page_id or 0, r.record_type, r.refers_to, r.payload_bytes) for r in got) == sorted([
         (0, "response", None, 1), (2, "response", None, 0), (7, "revisit", 2, 0), (5, "response", None, 11), (5, "revisit", 5, 11), (9, "response", None, 10000), (1003, "revisit", 5, 11)], key=lambda r: (r[0], r[1]))
     assert {r.payload_digest for r in got if r.page_id == 9} == {archives.sha1(("é" * 5000).encode())}
+
+
+def test_archives_are_the_same_files_on_every_run(spark, monkeypatch):
+    monkeypatch.setattr(archives, "SMALL_SHARD", 20_000)
+    monkeypatch.setattr(archives, "SHARDS", 5)
+    monkeypatch.setattr(archives, "ROLL_BYTES", 4_000)
+    ids = [*range(300), *range(10**12, 10**12 + 100)]  # a few ids far from the others
+    pages = spark.createDataFrame([(i, prose(i % 390, 60), i) for i in ids], "page_id long, html string, shard long").withColumn("url", F.lit("http://a"))
+    listed = []
+    for parts in (3, 7):
+        folder = scratch_path(spark, "test")
+        archives.write_archives(pages.repartition(parts), folder)
+        listed.append(sorted(spark.read.parquet(f"{folder}/manifest").select("file", "shard", "records", "bytes").collect()))
+        got = archives.read_archives(spark, folder).collect()
+        assert sorted(r.page_id for r in got) == ids
+    assert listed[0] == listed[1]
+    shards = {shard: sum(r.records for r in listed[0] if r.shard == shard) for shard in {r.shard for r in listed[0]}}
+    assert len(shards) == 5 and max(shards.values()) == 80
+    last = {max(r.file for r in listed[0] if r.shard == shard) for shard in shards}
+    assert all(4_000 <= r.bytes < 5_000 for r in listed[0] if r.file not in last)
+    archives.write_archives(pages.limit(0), folder := scratch_path(spark, "test"))
+    assert archives.read_archives(spark, folder).count() == 0
