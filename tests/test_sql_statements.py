@@ -21,7 +21,7 @@ def test_query_matches_sql(spark, sf001, name):
     assert compare(df, sf001, statements()[name]) == []
 
 
-@pytest.mark.parametrize("name", ["statement_report", "clean_facts", "completeness_audit", "attempt_outcomes"])
+@pytest.mark.parametrize("name", ["statement_report", "clean_facts", "completeness_audit", "attempt_outcomes", "year_over_year_change", "restated_facts"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
 
