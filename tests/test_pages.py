@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
+from ledgerframe.operators import pages
 from ledgerframe.operators.pages import (
     classify_pages,
     extract_currency,
@@ -177,3 +180,12 @@ def test_comments_and_scripts_hold_no_elements(spark):
 def test_a_boundless_span_does_not_stop_the_job():
     table = UNTITLED.replace("<td>毛利</td>", '<td colspan="99999999999">毛利</td>')
     assert parse_statement_page(table, ["lrb"])[1]["lrb"][1][2] == ["毛利", "5"]
+
+
+def test_cells_of_many_pages_are_handed_back_in_portions():
+    """A task holds the cells of a few pages, however many pages one batch brings."""
+    n = 3000
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(n)), "code": ["00001"] * n, "html": [PAGE + LRB_TABLE] * n})
+    sizes = [out.num_rows for out in pages._grid_batches(iter([batch]))]
+    assert sum(sizes) == 10 * n
+    assert max(sizes) < 2 * pages.GRID_ROWS
