@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.similar import Banding, connected
+from ledgerframe.llm.similar import Banding, connected, gather
 from ledgerframe.llm.text import Hashes, map_texts, mix, shingle_sets
 
 PERCENT = 80  # intersection of two linked documents' shingles, of their union
 BANDING = Banding(bands=40, rows=5, least=0.6)  # two documents at the limit share no band once in 10 million
+BLOCK = 256 << 10  # bytes of text worked on at once, to keep the memory of a task small
 SENT_IDS = 1_000_000  # ids that may be sent to every task (8 bytes each)
 
 
@@ -35,7 +36,7 @@ def join_documents(docs: DataFrame, scratch: str, id_column: str = "doc_id", tex
         columns = [batch["doc_id"], pa.array(np.diff(bounds)), *map(pa.array, both), *BANDING.sketch(value, bounds)]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "key2", "bands", "sketch"])
 
-    map_texts(rows, "text", sketch, "doc_id long, n_shingles long, key long, key2 long, bands array<long>, sketch binary").write.parquet(f"{scratch}/sketches")
+    map_texts(rows, "text", sketch, "doc_id long, n_shingles long, key long, key2 long, bands array<long>, sketch binary", BLOCK).write.parquet(f"{scratch}/sketches")
     sketches = spark.read.parquet(f"{scratch}/sketches")
 
     # One document stands for all with the same shingles.
@@ -45,12 +46,13 @@ def join_documents(docs: DataFrame, scratch: str, id_column: str = "doc_id", tex
     points = spark.read.parquet(f"{scratch}/points")
     items = sketches.join(points.select("id", *same), same).where("doc_id = id").select("id", "bands", "sketch").dropDuplicates(["id"])
 
-    def texts(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        wanted = F.broadcast(ids) if pairs.count() <= SENT_IDS else ids
+    def texts(ids: DataFrame) -> DataFrame:
+        wanted = ids.withColumnRenamed("id", "doc_id")
+        wanted = F.broadcast(wanted) if ids.count() <= SENT_IDS else wanted
         return rows.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
 
-    groups = connected(items, BANDING, texts, shingle_sets, PERCENT, scratch)
+    gather(items, scratch)
+    groups = connected(spark, BANDING, texts, shingle_sets, PERCENT, scratch)
     joined = points.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return sketches.join(joined, same, "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 

@@ -152,3 +152,19 @@ def test_a_document_of_very_many_equal_lines(spark):
     docs = spark.createDataFrame([(1, f"{line}\n" * 200_000 + "end"), (2, None), (3, f"{line}\n{short}")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in lines.cut_lines(docs, scratch_path(spark, "test"), counts=True).collect()}
     assert got == {1: (f"{line}\nend", 200_001, 199_999), 2: (None, 0, 0), 3: (short, 100_001, 1)}
+
+
+def test_only_texts_that_share_a_band_are_searched(spark):
+    """Rows of the same text count once, and a text is fetched once, however many steps compare it."""
+    scratch, asked = scratch_path(spark, "test"), []
+    texts = {1: prose(1, 60), 2: prose(1, 60) + " more", 3: prose(2, 60), 4: prose(3, 60)}
+    items = spark.createDataFrame([(1, [10, 11], b"aa"), (2, [10, 12], b"aa"), (3, [13, 14], b"bb"), (3, [13, 14], b"bb"), (4, [15, 16], b"cc")], "id long, bands array<long>, sketch binary")
+
+    def fetch(ids):
+        asked.append(sorted(r.id for r in ids.collect()))
+        return spark.createDataFrame([(i, texts[i]) for i in asked[-1]], "id long, text string")
+
+    similar.gather(items, scratch)
+    groups = similar.connected(spark, similar.Banding(2, 1, 0.4), fetch, lines.line_shingles, 80, scratch)
+    assert {(r.id, r.component) for r in groups.collect()} == {(2, 1)}
+    assert asked == [[1, 2]]
