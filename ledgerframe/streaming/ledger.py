@@ -41,7 +41,9 @@ def deliver_new(rows: DataFrame, group, number: str, ledger: str, load: str, wri
     """
     spark = rows.sparkSession
     # Read for its groups, its rows and its ranges; recomputed from the delivered files if an executor is lost.
-    rows = rows.withColumn("file_key", F.sha1(group.cast("binary"))).dropDuplicates(["file_key", number]).persist()
+    # Dealt out before copies are dropped, or each task would first sort all that it reads of the files.
+    keyed = rows.withColumn("file_key", F.sha1(group.cast("binary"))).repartition("file_key", number)
+    rows = keyed.dropDuplicates(["file_key", number]).persist()
     try:
         # As many names as the micro-batch has files, which its trigger bounds.
         groups = [r[0] for r in rows.select("file_key").distinct().collect()]
