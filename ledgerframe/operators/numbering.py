@@ -90,19 +90,19 @@ def _number_in_buckets(
     fixed bucket count, so it is broadcast; otherwise adaptive execution
     broadcasts it once its measured size allows.
     """
-    counts = tagged.groupBy(*by, "_nb").agg(F.count(F.lit(1)).alias("_nc"))
-    before = Window.partitionBy(*by).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(c).alias(f"_no_{c}") for c in by],
-        F.col("_nb").alias("_no_nb"),
-        F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_no"),
-    )
+    # The group as one column that is never null: rows dealt out for the window then meet their offsets where they are.
+    group = ["_ng"] if by else []
+    if by:
+        tagged = tagged.withColumn("_ng", F.struct(*by)).drop(*by)
+    counts = tagged.groupBy(*group, "_nb").agg(F.count(F.lit(1)).alias("_nc"))
+    before = Window.partitionBy(*group).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_nb", F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_no"))
     order = [F.col(key).asc_nulls_last(), *[F.col(c).asc() for c in ties]]
-    within = Window.partitionBy(*by, "_nb").orderBy(*order)
+    within = Window.partitionBy(*group, "_nb").orderBy(*order)
     numbered = tagged.withColumn("_nr", F.row_number().over(within))
-    cond = _same(by, "_no_") & (F.col("_nb") == F.col("_no_nb"))
-    out = numbered.join(F.broadcast(offsets) if bounded else offsets, cond)
-    return out.select((F.col("_no") + F.col("_nr")).cast("long").alias(name), *df.columns)
+    out = numbered.join(F.broadcast(offsets) if bounded else offsets, [*group, "_nb"])
+    columns = [F.col("_ng")[c].alias(c) if c in by else F.col(c) for c in df.columns]
+    return out.select((F.col("_no") + F.col("_nr")).cast("long").alias(name), *columns)
 
 
 def _same(by: tuple[str, ...], prefix: str) -> Column:
