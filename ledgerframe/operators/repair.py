@@ -25,17 +25,17 @@ def repair_codes(rows: DataFrame) -> DataFrame:
     where a block has no code before or after a line, the nearest block that
     has one gives it.
     """
-    lines = rows.dropDuplicates(["file_name", "line_no"]).withColumn("_trimmed", trim_ws("code"))
+    lines = rows.withColumn("_trimmed", trim_ws("code"))
     lines = lines.withColumn("_decimal", F.coalesce(F.col("_trimmed").rlike(r"^[0-9]+\.0\z"), F.lit(False)))
     lines = lines.withColumn("_text", F.when(F.col("_decimal"), F.substring_index("_trimmed", ".", 1)).otherwise(F.col("_trimmed")))
     lines = lines.withColumn("_text", normalize_code("_text")).withColumns({
         "_own": F.when(F.col("_text") != "", F.col("_text")), "_block": F.floor(F.col("line_no") / LINES_IN_BLOCK),
     })
-    blocks = lines.filter("_own is not null").groupBy("file_name", "_block").agg(
-        F.min_by("_own", "line_no").alias("_first"), F.max_by("_own", "line_no").alias("_last")
-    )
-    # Blocks without any code need their neighbours too.
-    blocks = lines.select("file_name", "_block").distinct().join(blocks, ["file_name", "_block"], "left")
+    # Blocks without any code stay, as they need their neighbours too.
+    coded = F.when(F.col("_own").isNotNull(), F.col("line_no"))
+    blocks = lines.groupBy("file_name", "_block").agg(F.min_by("_own", coded).alias("_first"), F.max_by("_own", coded).alias("_last"))
+    # The lines are dealt out once, by block; copies of a line meet there, and the windows work there.
+    lines = lines.repartition("file_name", "_block").dropDuplicates(["file_name", "_block", "line_no"])
     in_file = Window.partitionBy("file_name")
     blocks = blocks.select(
         "file_name", "_block",

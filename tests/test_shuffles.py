@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.facts import compact_facts
 from ledgerframe.operators.numbering import number_rows
+from ledgerframe.operators.repair import repair_codes
 from ledgerframe.schema import STATEMENT_ROWS
 
 
@@ -33,6 +34,12 @@ def test_compacting_shuffles_rows_twice(spark, tmp_path):
     assert sorted(r.line_no for r in out.collect()) == list(range(1, 30))
 
 
+def test_repairing_codes_shuffles_rows_once(spark, tmp_path):
+    out = repair_codes(_rows(spark, tmp_path))
+    assert _shuffles_of_rows(out) == 1
+    assert [tuple(r) for r in out.groupBy("code").count().collect()] == [("00700", 29)]
+
+
 def test_numbering_restarts_in_each_group_and_in_the_one_without_a_name(spark):
     df = spark.range(40).select(F.when(F.col("id") % 2 == 0, F.lit("a")).alias("g"), F.col("id").alias("k"))
     got = number_rows(df, "k", name="n", by=("g",), width=8).collect()
