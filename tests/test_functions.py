@@ -73,3 +73,11 @@ def test_parse_value(spark):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert (g is None and w is None) or abs(g - w) <= 1e-9 * abs(w)
+
+
+def test_periods_are_read_without_a_date_format(spark):
+    texts = ["24-6-30", "24-02-29", "23-02-29", "24-13-01", "24-06-30\n", " 24-06-30", "2024-06-30", None]
+    out = spark.createDataFrame([(t,) for t in texts], "p string").select(parse_period_end("p").alias("d"))
+    assert [r.d and str(r.d) for r in out.collect()] == ["2024-06-30", "2024-02-29", *[None] * 6]
+    # A format would be looked up and applied for every row, at twice the time.
+    assert "gettimestamp" not in out._jdf.queryExecution().optimizedPlan().toString()
