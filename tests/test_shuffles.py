@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.facts import compact_facts
+from ledgerframe.operators.history import annual_history
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.repair import repair_codes
 from ledgerframe.schema import STATEMENT_ROWS
@@ -28,6 +30,28 @@ def _shuffles_of_rows(df) -> int:
     return plan[: plan.index("FileScan")].count("Exchange ")
 
 
+def _sorts_before_first_shuffle(df) -> bool:
+    """Whether the rows' way from their first scan to the next shuffle has an aggregation that sorts them."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scanned = plan[: plan.index("FileScan")]
+    return re.search("(Sort|ObjectHash)Aggregate", scanned[scanned.rindex("Exchange ") :]) is not None
+
+
+def _annual(spark, tmp_path):
+    """Two values of one figure from two files, and the figure of a year before as zero of either sign."""
+    rows = _rows(spark, tmp_path).filter("line_no <= 2").withColumns({"metric_name": F.lit("m"), "code": F.lit("700")})
+    now = rows.withColumns({"period_raw": F.lit("24-12-31"), "file_name": F.concat(F.lit("lrb_"), "line_no")})
+    before = now.withColumns({"period_raw": F.lit("23-12-31"), "value_raw": F.when(F.col("line_no") == 1, "-0").otherwise("0")})
+    now.unionByName(before).write.parquet(f"{tmp_path}/annual")
+    return spark.read.parquet(f"{tmp_path}/annual")
+
+
+def test_annual_history_sorts_no_rows_as_they_are_read(spark, tmp_path):
+    out = annual_history(_annual(spark, tmp_path))
+    assert not _sorts_before_first_shuffle(out)
+    assert sorted((r.fiscal_year, r.value, r.n_values) for r in out.collect()) == [(2023, 0.0, 1), (2024, 2.0, 2)]
+
+
 def test_compacting_shuffles_rows_twice(spark, tmp_path):
     out = compact_facts(_rows(spark, tmp_path))
     assert _shuffles_of_rows(out) == 2  # to find repeated rows, and to number the kept ones
