@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.facts import compact_facts
-from ledgerframe.operators.history import annual_history
+from ledgerframe.operators.history import annual_history, approx_value_quantiles
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.repair import repair_codes
 from ledgerframe.schema import STATEMENT_ROWS
@@ -52,6 +52,12 @@ def test_annual_history_sorts_no_rows_as_they_are_read(spark, tmp_path):
     assert sorted((r.fiscal_year, r.value, r.n_values) for r in out.collect()) == [(2023, 0.0, 1), (2024, 2.0, 2)]
 
 
+def test_quantiles_sort_no_rows_as_they_are_read(spark, tmp_path):
+    out = approx_value_quantiles(annual_history(_annual(spark, tmp_path)))
+    assert not _sorts_before_first_shuffle(out)
+    assert sorted((r.fiscal_year, r.n_values, r.p50) for r in out.collect()) == [(2023, 1, 0.0), (2024, 1, 2.0)]
+
+
 def test_compacting_shuffles_rows_twice(spark, tmp_path):
     out = compact_facts(_rows(spark, tmp_path))
     assert _shuffles_of_rows(out) == 2  # to find repeated rows, and to number the kept ones
