@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.facts import compact_facts
-from ledgerframe.operators.history import annual_history, approx_value_quantiles
+from ledgerframe.operators.history import annual_history, approx_value_quantiles, year_over_year_change
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.repair import repair_codes
 from ledgerframe.schema import STATEMENT_ROWS
@@ -58,6 +58,12 @@ def test_quantiles_sort_no_rows_as_they_are_read(spark, tmp_path):
     assert sorted((r.fiscal_year, r.n_values, r.p50) for r in out.collect()) == [(2023, 1, 0.0), (2024, 1, 2.0)]
 
 
+def test_yearly_changes_shuffle_rows_once(spark, tmp_path):
+    out = year_over_year_change(annual_history(_annual(spark, tmp_path)))
+    assert _shuffles_of_rows(out) == 1
+    assert sorted((r.value, r.prior_value, r.change) for r in out.collect() if r.prior_value is not None) == [(2.0, 0.0, None)]
+
+
 def test_compacting_shuffles_rows_twice(spark, tmp_path):
     out = compact_facts(_rows(spark, tmp_path))
     assert _shuffles_of_rows(out) == 2  # to find repeated rows, and to number the kept ones
