@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.facts import compact_facts
-from ledgerframe.operators.history import annual_history, approx_value_quantiles, year_over_year_change
+from ledgerframe.operators.history import annual_history, approx_value_quantiles, restated_facts, year_over_year_change
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.repair import repair_codes
 from ledgerframe.schema import STATEMENT_ROWS
@@ -64,6 +64,12 @@ def test_yearly_changes_shuffle_rows_once(spark, tmp_path):
     assert sorted((r.value, r.prior_value, r.change) for r in out.collect() if r.prior_value is not None) == [(2.0, 0.0, None)]
 
 
+def test_restated_facts_sort_no_rows_as_they_are_read(spark, tmp_path):
+    out = restated_facts(_annual(spark, tmp_path))
+    assert not _sorts_before_first_shuffle(out)
+    assert [(r.n_values, r.min_value, r.max_value, r.n_files) for r in out.collect()] == [(2, 1.0, 2.0, 2)]
+
+
 def test_compacting_shuffles_rows_twice(spark, tmp_path):
     out = compact_facts(_rows(spark, tmp_path))
     assert _shuffles_of_rows(out) == 2  # to find repeated rows, and to number the kept ones
