@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from ledgerframe.operators.changes import report_changes
 from ledgerframe.operators.facts import compact_facts
 from ledgerframe.operators.history import annual_history, approx_value_quantiles, restated_facts, year_over_year_change
 from ledgerframe.operators.numbering import number_rows
@@ -70,6 +71,16 @@ def test_restated_facts_sort_no_rows_as_they_are_read(spark, tmp_path):
     assert [(r.n_values, r.min_value, r.max_value, r.n_files) for r in out.collect()] == [(2, 1.0, 2.0, 2)]
 
 
+def test_report_changes_sort_no_rows_as_they_are_read(spark, tmp_path):
+    listed = spark.createDataFrame([("700", "n")], "code string, name string")
+    rows = _annual(spark, tmp_path)
+    later = rows.withColumn("landed_at", F.col("landed_at") + F.make_dt_interval(F.col("line_no").cast("int")))
+    out = report_changes(later, listed, "2025-01-03")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan[plan.index("Exchange ") :]
+    assert [(r.change, r.old_value, r.new_value) for r in out.collect()] == [("changed", 1.0, 2.0)]
+
+
 def test_compacting_shuffles_rows_twice(spark, tmp_path):
     out = compact_facts(_rows(spark, tmp_path))
     assert _shuffles_of_rows(out) == 2  # to find repeated rows, and to number the kept ones
