@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 KNOWN_WORDS = 300_000  # encoded words a worker remembers; the first ones, which hold the frequent words
+TOGETHER = 4096  # words encoded together; the library keeps some hundred bytes for each of their tokens
 LONG_WORD = 64  # characters from which a word is encoded each time
 MARK = "|"  # stands between words that are encoded together
 
@@ -52,11 +53,13 @@ class Encoder:
         words = words - stopped | {w[:-1] for w in stopped} - self.known.keys()
         plain = [w for w in words if MARK not in w and len(w) < LONG_WORD]
         self.known.update((w, self.ids(" " + w)) for w in words if MARK in w and len(w) < LONG_WORD)
-        text = "".join([f" {w} {MARK}" for w in plain])
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(ids == np.frombuffer(self.mark, np.uint32)[0]) * 4
-        raw = ids.tobytes()
-        self.known.update(zip(plain, [raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]))
+        for at in range(0, len(plain), TOGETHER):
+            part = plain[at : at + TOGETHER]
+            text = "".join([f" {w} {MARK}" for w in part])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ids == np.frombuffer(self.mark, np.uint32)[0]) * 4
+            raw = ids.tobytes()
+            self.known.update(zip(part, [raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]))
         self.known.update((w, self.known[w[:-1]] + self.stops[w[-1]]) for w in stopped if len(w) <= LONG_WORD)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

@@ -99,3 +99,21 @@ def test_archives_are_the_same_files_on_every_run(spark, monkeypatch):
     assert all(4_000 <= r.bytes < 5_000 for r in listed[0] if r.file not in last)
     archives.write_archives(pages.limit(0), folder := scratch_path(spark, "test"))
     assert archives.read_archives(spark, folder).count() == 0
+
+
+def test_new_words_are_encoded_in_parts():
+    encoder = tokens.Encoder(tokens.tokenizer_path("word_bpe_49k.json"), 1)
+    whole, parts = encoder.tokenizer, []
+
+    class Watched:
+        encode = whole.encode
+
+        def encode_batch_fast(self, texts, **options):
+            parts.extend(text.count(tokens.MARK) for text in texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    text = " ".join(f"w{n}x" for n in range(10_000))
+    ids = memoryview(encoder.encode([text])[0]).cast("I").tolist()
+    assert ids == whole.encode(text, add_special_tokens=False).ids + [1]
+    assert sum(parts) == 10_000 and max(parts) <= tokens.TOGETHER
