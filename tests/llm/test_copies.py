@@ -168,3 +168,17 @@ def test_only_texts_that_share_a_band_are_searched(spark):
     groups = similar.connected(spark, similar.Banding(2, 1, 0.4), fetch, lines.line_shingles, 80, scratch)
     assert {(r.id, r.component) for r in groups.collect()} == {(2, 1)}
     assert asked == [[1, 2]]
+
+
+def test_regions_hold_each_text_of_a_shared_band_once(spark):
+    """Repeated rows count once, and bands of a single text or of none leave nothing. The bands are made up."""
+    pick = random.Random(4)
+    rows = [(i, [pick.randrange(-(2**63), 2**63) if pick.random() < 0.5 else pick.randrange(40) << 57 for _ in range(4)], b"aa") for i in range(200)]
+    rows += rows[:50] + [(900, None, None), (901, [5], b"aa"), (901, [5], b"aa")]
+    scratch, held = scratch_path(spark, "test"), {}
+    for i, bands, _ in rows:
+        for band in bands or ():
+            held.setdefault(band, set()).add(i)
+    similar.gather(spark.createDataFrame(rows, "id long, bands array<long>, sketch binary"), scratch)
+    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/regions").select("band", "id", "n").collect()]
+    assert sorted(got) == sorted((band, i, len(ids)) for band, ids in held.items() if len(ids) > 1 for i in ids)
