@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from ledgerframe.operators import facts
 from ledgerframe.operators.changes import report_changes
 from ledgerframe.operators.facts import compact_facts
 from ledgerframe.operators.history import annual_history, approx_value_quantiles, restated_facts, year_over_year_change
@@ -53,6 +54,15 @@ def test_annual_history_sorts_no_rows_as_they_are_read(spark, tmp_path):
     assert sorted((r.fiscal_year, r.value, r.n_values) for r in out.collect()) == [(2023, 0.0, 1), (2024, 2.0, 2)]
 
 
+def test_annual_facts_of_a_large_store_go_to_more_tasks(spark, tmp_path, monkeypatch):
+    rows = _annual(spark, tmp_path).crossJoin(spark.range(5)).drop("id")
+    small = sorted(map(tuple, annual_history(rows).collect()))
+    monkeypatch.setattr(facts, "ROWS_IN_TASK", 1)
+    out = annual_history(rows)
+    assert re.search(r"hashpartitioning\(.*, 20\)", out._jdf.queryExecution().executedPlan().toString())
+    assert sorted(map(tuple, out.collect())) == small
+
+
 def test_quantiles_sort_no_rows_as_they_are_read(spark, tmp_path):
     out = approx_value_quantiles(annual_history(_annual(spark, tmp_path)))
     assert not _sorts_before_first_shuffle(out)
